@@ -1,0 +1,24 @@
+"""Join helpers that broadcast a side only after checking how big it is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor. Lookup sides here carry two or three
+# narrow columns, so this bounds a broadcast to a few tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when `df` has at most `max_rows` rows; stops counting past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`df` marked for broadcast when its size is proven small, else unchanged.
+
+    Beyond the bound the join stays a shuffle join, which adaptive execution may still
+    convert or split at runtime.
+    """
+    return F.broadcast(df) if fits(df, max_rows) else df
