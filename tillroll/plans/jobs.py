@@ -24,8 +24,11 @@ from tillroll.functions.products import (
 from tillroll.functions.text import first_integer, strip_leading_marks
 from tillroll.operators import cleaners
 from tillroll.operators.rows import distinct_rows, drop_incomplete, null_sentinels
-from tillroll.plans import constraints, loads, reports
+from tillroll.plans import constraints, loads, quality, reports, warehouse
 from tillroll.schemas import WAREHOUSE_TABLES
+from tillroll.sinks.csv_reports import write_report_csv
+from tillroll.sinks.warehouse import Warehouse
+from tillroll.sources import store_api
 from tillroll.sources.landing import read_landed
 
 
@@ -314,3 +317,131 @@ def sale_cadence(spark: SparkSession, folder: str,
                  ) -> DataFrame:
     """Average seconds between sales per year, for the k slowest full years."""
     return reports.sale_cadence(load_date_times(spark, folder), excluded_years, k)
+
+
+# --- quality ----------------------------------------------------------------------------
+
+def cleaning_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read and kept by each source's cleaning."""
+    sources = loads.landed_sources(spark, folder)
+    return quality.cleaning_yield(sources, loads.loaded_tables(sources))
+
+
+def quarantine_rejected_orders(spark: SparkSession, folder: str,
+                               warehouse_root: str | None = None,
+                               reject_table: str = "orders_table_rejects") -> DataFrame:
+    """Raw orders removed by cleaning, with the first rule removing each; written to a
+    reject table and returned as read back from it."""
+    rejected = quality.quarantine_rejected_orders(read_landed(spark, folder, "orders_table"))
+    warehouse = Warehouse.of_session(spark, warehouse_root)
+    warehouse.replace(reject_table, rejected, label=None)
+    return warehouse.read(reject_table)
+
+
+def _api_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landed(spark, folder, "store_api_responses")
+
+
+def parse_store_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """One store record per good landed API response."""
+    stores, _failed = store_api.parse_store_responses(_api_responses(spark, folder))
+    return stores
+
+
+def failed_store_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed API responses that failed: store_number, status_code, fetched_at."""
+    _stores, failed = store_api.parse_store_responses(_api_responses(spark, folder))
+    return failed
+
+
+def stores_from_api(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(dim_store_details rows, unanswered stores) from landed API responses."""
+    raw, unanswered = store_api.latest_store_rows(responses)
+    cleaned = cleaners.clean_stores(raw, sentinels=NULL_TEXT)
+    return constraints.conform(cleaned, loads.TABLES_BY_NAME["dim_store_details"]), unanswered
+
+
+def load_stores_from_api(spark: SparkSession, folder: str) -> DataFrame:
+    """dim_store_details rows built from the landed store API responses."""
+    rows, _unanswered = stores_from_api(_api_responses(spark, folder))
+    return rows
+
+
+def unanswered_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Store numbers with no good API response, with their last status."""
+    _rows, unanswered = stores_from_api(_api_responses(spark, folder))
+    return unanswered
+
+
+def store_source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores that differ between the CSV snapshot and the API."""
+    return quality.store_source_differences(load_stores(spark, folder),
+                                            load_stores_from_api(spark, folder))
+
+
+# --- warehouse ----------------------------------------------------------------------------
+
+def sink_replace_table(spark: SparkSession, folder: str, warehouse_root: str | None = None,
+                       target: str = "orders_table_replica", key: str | None = None
+                       ) -> DataFrame:
+    """Replace a warehouse table with the raw orders (without the row label); read back."""
+    warehouse = Warehouse.of_session(spark, warehouse_root)
+    warehouse.replace(target, read_landed(spark, folder, "orders_table"), key=key)
+    return warehouse.read(target)
+
+
+# Ad-hoc question over the warehouse tables: revenue and orders by continent and year.
+WAREHOUSE_SQL_EXAMPLE = """
+SELECT s.continent, d.year, COUNT(*) AS orders,
+       CAST(ROUND(SUM(o.product_quantity * CAST(p.product_price_pounds AS DECIMAL(20,2))), 2)
+            AS DOUBLE) AS revenue
+FROM orders_table o
+JOIN dim_store_details s ON o.store_code = s.store_code
+JOIN dim_products p ON o.product_code = p.product_code
+JOIN dim_date_times d ON o.date_uuid = d.date_uuid
+GROUP BY s.continent, d.year
+"""
+
+
+def register_warehouse_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Make each warehouse table queryable by name in Spark SQL."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def warehouse_sql(spark: SparkSession, folder: str, sql: str = WAREHOUSE_SQL_EXAMPLE,
+                  args: dict | None = None) -> DataFrame:
+    """Run caller-supplied SQL over the six warehouse tables built from `folder`."""
+    register_warehouse_views(spark, _loaded(spark, folder))
+    return spark.sql(sql, args=args)
+
+
+def build_warehouse(spark: SparkSession, folder: str, warehouse_root: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Load, check and replace the six warehouse tables; report per table."""
+    return warehouse.build_warehouse_job(spark, folder, warehouse_root, run_id)
+
+
+# The business reports exported as CSV files, with their money columns.
+EXPORTED_REPORTS = (
+    ("stores_per_country", ()), ("busiest_localities", ()), ("top_sales_months", ("total_sales",)),
+    ("sales_by_channel", ()), ("sales_share_by_store_type", ("total_sales",
+                                                             "percentage_total(%)")),
+    ("top_sales_year_months", ("total_sales",)), ("staff_per_country", ()),
+    ("country_sales_by_store_type", ("total_sales",)), ("mean_sale_gap", ()),
+    ("sale_cadence", ()),
+)
+
+
+def export_reports_csv(spark: SparkSession, folder: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Write each business report as a quoted CSV file; one row per report with the
+    number of data lines written."""
+    out_dir = out_dir or f"{Warehouse.of_session(spark).root}/reports/{Warehouse.new_version()}"
+    counts = []
+    for name, money in EXPORTED_REPORTS:
+        path = f"{out_dir}/{name}"
+        write_report_csv(globals()[name](spark, folder), path, money)
+        lines = spark.read.text(path).count() - 1
+        counts.append((name, lines))
+    return spark.createDataFrame(counts, "report string, row_count long")
