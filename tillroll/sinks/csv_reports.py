@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,13 +20,31 @@ def report_text(df: DataFrame, money_columns: Iterable[str] = ()) -> DataFrame:
     return df.select(cols)
 
 
-def write_report_csv(df: DataFrame, path: str, money_columns: Iterable[str] = ()) -> None:
-    """Write a (small) report as one CSV file with a header, every field quoted.
+def _quoted(text: Column) -> Column:
+    """The field in double quotes with inner quotes doubled; a null is an empty field."""
+    return F.when(text.isNotNull(),
+                  F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+                  ).otherwise(F.lit(""))
+
+
+def csv_lines(df: DataFrame, money_columns: Iterable[str] = ()) -> DataFrame:
+    """The header line, then one line per row in the report's order, in one partition.
 
-    Inner quotes are doubled, nulls are empty fields, and the report's row order is
-    kept: the sorted rows are merged into one partition in order.
+    Rows are numbered where the report's order holds (its sorted partitions, in
+    sequence) and re-sorted by that number after being gathered, so the order survives
+    the move to a single partition. Reports are small, bounded results.
     """
-    (report_text(df, money_columns).coalesce(1).write.mode("errorifexists")
-        .option("header", True).option("quoteAll", True).option("escape", '"')
-        .option("nullValue", "").option("emptyValue", '""')
-        .csv(path))
+    text = report_text(df, money_columns)
+    header = df.sparkSession.createDataFrame(
+        [(",".join('"' + c.replace('"', '""') + '"' for c in text.columns), -1)],
+        "value string, _line long")
+    body = text.select(
+        F.concat_ws(",", *[_quoted(F.col(f"`{c}`")) for c in text.columns]).alias("value"),
+        F.monotonically_increasing_id().alias("_line"))
+    return (header.unionByName(body).repartition(1).sortWithinPartitions("_line")
+                  .select("value"))
+
+
+def write_report_csv(df: DataFrame, path: str, money_columns: Iterable[str] = ()) -> None:
+    """Write a report as one CSV file with a header, every field quoted."""
+    csv_lines(df, money_columns).write.mode("errorifexists").text(path)
