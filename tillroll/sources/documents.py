@@ -58,7 +58,7 @@ def read_document_tables(spark: SparkSession, path: str, extractor: Extractor =
     cells = extract_cells(documents, extractor)
     if columns is None:
         keys = (cells.select(F.posexplode(F.map_keys("cells")).alias("_pos", "_key"))
-                     .groupBy("_key").agg(F.min("_pos").alias("_pos"))
+                     .groupBy("_key").agg(F.avg("_pos").alias("_pos"))
                      .orderBy("_pos", "_key").collect())
         columns = [k["_key"] for k in keys]
     return cells.select([F.col("cells").getItem(c).alias(c) for c in columns])

@@ -20,7 +20,8 @@ def read_json_table(spark: SparkSession, path: str, columns: Sequence[str] | Non
                     ) -> DataFrame:
     """One row per row label (or array element) of the document(s) at `path`.
 
-    Without `columns`, the columns are the keys found, in order of first appearance.
+    Without `columns`, the columns are the keys found, ordered by their average position
+    within the rows (so a row missing a key does not reorder the others).
     A document of neither layout raises ValueError.
     """
     docs = spark.read.text(path, wholetext=True).select(
@@ -47,7 +48,7 @@ def read_json_table(spark: SparkSession, path: str, columns: Sequence[str] | Non
 
     if columns is None:
         keys = (rows.select(F.posexplode(F.map_keys("_cells")).alias("_pos", "_key"))
-                    .groupBy("_key").agg(F.min("_pos").alias("_pos"))
+                    .groupBy("_key").agg(F.avg("_pos").alias("_pos"))
                     .orderBy("_pos", "_key").collect())
         columns = [k["_key"] for k in keys]
     return rows.select([F.col("_cells").getItem(c).alias(c) for c in columns])
