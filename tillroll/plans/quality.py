@@ -45,8 +45,9 @@ def quarantine_rejected_orders(raw_orders: DataFrame, uuid_version: int = 4) ->
 
     A group may hold a large share of all rows, so it is never gathered in one task:
     copies are counted per (group, input partition), a window over those small
-    counts picks the one kept copy, and the duplicates are re-emitted from each
-    partition's count.
+    counts picks the one kept copy (the smallest raw spelling, so the choice does not
+    depend on partitioning), and the duplicates are re-emitted from each partition's
+    count.
     """
     text_cols = [c for c in ORDER_COLUMNS if dict(raw_orders.dtypes)[c] == "string"]
     keys = [null_if_sentinel(F.col(c), NULL_TEXT).alias(f"_k_{c}") if c in text_cols
@@ -57,7 +58,7 @@ def quarantine_rejected_orders(raw_orders: DataFrame, uuid_version: int = 4) ->
               .groupBy(*key_names, *ORDER_COLUMNS, "_part")
               .agg(F.count(F.lit(1)).alias("_copies")))
     first = Window.partitionBy(*key_names).orderBy(
-        "_part", *[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS])
+        *[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS], "_part")
     chunks = chunks.withColumn("_keeps", F.row_number().over(first) == 1)
 
     complete = F.lit(True)

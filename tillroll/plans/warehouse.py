@@ -1,6 +1,6 @@
 """The warehouse build: six loads, their checks, the writes, then the foreign keys.
 
-Each table's cleaned rows are checkpointed once into the shared checkpoint folder, so
+Each table's cleaned rows are materialised once on shared storage (see `stage`), so
 the checks, the conversion and the write all read that copy instead of re-running the
 cleaning (and its de-duplication shuffle), and a lost executor does not restart the
 whole lineage. A table is replaced only when it has no key and no type violations;
@@ -46,6 +46,19 @@ def _table_stats(cleaned: DataFrame, table: WarehouseTable) -> dict:
     return {k: int(stats[k]) for k in ("rows", "key_violations", "type_violations")}
 
 
+def stage(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    """`df` materialised once on shared storage, with its lineage cut.
+
+    A reliable checkpoint when the session names spark.checkpoint.dir; otherwise a
+    table written under the warehouse's own `_staging` folder, which is shared too.
+    """
+    if warehouse.spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{warehouse.root}/_staging/{name}-{Warehouse.new_version()}"
+    df.write.parquet(path)
+    return warehouse.spark.read.parquet(path)
+
+
 def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_id: str
                ) -> tuple[dict, DataFrame]:
     """Clean, check and (when clean) replace one table; returns its report and rows.
@@ -60,7 +73,7 @@ def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_
                   "type_violations": done.type_violations, "written": True}
         return report, warehouse.read(table.name)
 
-    cleaned = clean_source(table, raw).checkpoint(eager=True)
+    cleaned = stage(warehouse, table.name, clean_source(table, raw))
     stats = _table_stats(cleaned, table)
     rows = conform(cleaned, table)
     written = stats["key_violations"] == 0 and stats["type_violations"] == 0
