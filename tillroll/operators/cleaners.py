@@ -154,9 +154,12 @@ def clean_products(raw: DataFrame, sentinels: Sequence[str] = CSV_NULL_TOKENS,
     A weight that cannot be read drops the product (the null check follows it); an
     unreadable price or date leaves a null, since no null check follows those.
     """
-    df = null_sentinels(raw, sentinels)
     to_kg = weights_to_kg_legacy if legacy_weights else weights_to_kg
-    df = df.withColumn("weight", to_kg(F.col("weight"))).withColumnRenamed("weight", "weight_kg")
+    weight = F.col("weight")
+    # Converting the raw text and nulling the result for a missing marker equals
+    # converting the nulled text, and keeps the marker test out of every sub-expression.
+    df = raw.withColumn("weight", F.when(~weight.isin(*sentinels), to_kg(weight)))
+    df = null_sentinels(df, sentinels).withColumnRenamed("weight", "weight_kg")
     df = drop_incomplete(distinct_rows(df))
     df = _drop_label(df, "unnamed_0")
     if "EAN" in df.columns:

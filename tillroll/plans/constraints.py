@@ -186,13 +186,28 @@ ORPHAN_FLAGS = (("date_uuid", "missing_date"), ("user_uuid", "missing_user"),
 def orphan_orders(orders: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """Each order breaking at least one foreign key, with one flag per key.
 
-    The five anti joins share one cleaned-orders exchange; only violations reach the
-    final group-by.
+    One pass over the cleaned orders: each dimension's distinct keys are left-joined
+    with a marker (unique keys, so no order is repeated), and an order misses a key
+    when its value is not null and the marker is; rows sharing an order id are merged
+    after the violations are filtered. The small dimensions are broadcast
+    after a size check; the others are shuffle joins that adaptive execution may split
+    when one key holds many orders.
     """
-    parts = None
-    for column, flag in ORPHAN_FLAGS:
-        part = foreign_key_violations(orders, loaded, column).select(
-            "order_id", *[F.lit(name == flag).alias(name) for _, name in ORPHAN_FLAGS])
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.groupBy("order_id").agg(
-        *[F.bool_or(name).alias(name) for _, name in ORPHAN_FLAGS])
+    flagged = orders.select("order_id", *[c for c, _ in ORPHAN_FLAGS])
+    for (column, dim_name, ignore_case), (_, flag) in zip(FOREIGN_KEYS, ORPHAN_FLAGS):
+        def key(c: Column) -> Column:
+            return F.lower(c) if ignore_case else c
+        keys = (loaded[dim_name].select(key(F.col(column)).alias("_ref"))
+                .filter(F.col("_ref").isNotNull()).distinct()
+                .withColumn("_hit", F.lit(True)))
+        if dim_name in _SMALL_DIMENSIONS:
+            keys = small_side(keys)
+        flagged = (flagged.join(keys, key(flagged[column]) == keys["_ref"], "left")
+                          .withColumn(flag, F.col(column).isNotNull() & F.col("_hit").isNull())
+                          .drop("_ref", "_hit"))
+    flags = [name for _, name in ORPHAN_FLAGS]
+    any_missing = F.lit(False)
+    for name in flags:
+        any_missing = any_missing | F.col(name)
+    return (flagged.filter(any_missing).groupBy("order_id")
+                   .agg(*[F.bool_or(name).alias(name) for name in flags]))
