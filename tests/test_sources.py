@@ -167,3 +167,26 @@ def test_fetch_spreads_requests_over_tasks(spark):
     assert rows == [(i, 500 if i % 3 == 0 else 200) for i in range(9)]
     assert store_count_from('{"number_stores": 451}') == 451
     assert store_count_from("{}") == 451
+
+
+def test_landing_fetches_once_per_run(spark, scratch_dir):
+    from tillroll.sinks.warehouse import Warehouse
+    from tillroll.sources.store_api import land_store_responses
+
+    def fake_fetch(url, headers, timeout):
+        number = int(url.rsplit("/", 1)[1])
+        return 200, body(number, f"ST-{number}")
+
+    def failing_fetch(url, headers, timeout):
+        raise AssertionError("fetched again")
+
+    wh = Warehouse(spark, scratch_dir)
+    first = land_store_responses(spark, wh, 5, "https://api.example/stores", "run-1",
+                                 partitions=2, fetch=fake_fetch)
+    version = wh.current("store_api_responses").version
+    again = land_store_responses(spark, wh, 5, "https://api.example/stores", "run-1",
+                                 partitions=2, fetch=failing_fetch)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    assert wh.current("store_api_responses").version == version
+    rows, unanswered = latest_store_rows(again)
+    assert rows.count() == 5 and unanswered.count() == 0

@@ -102,16 +102,19 @@ def sales_share_by_store_type(orders: DataFrame, stores: DataFrame, products: Da
     """Revenue and percentage of all revenue per store type, unordered.
 
     The denominator is the revenue of every order joined to its product, whether or
-    not its store is known, so the percentages may total less than 100.
+    not its store is known, so the percentages may total less than 100. It is summed
+    over the per-store totals (one row per store code, a small table) before the store
+    join, so the orders are read once.
     """
-    totals = store_totals(orders, products)
-    grand_total = totals.agg(F.sum("revenue")).scalar()
+    totals = store_totals(orders, products).withColumn(
+        "_grand", F.sum("revenue").over(Window.partitionBy()))
     grid = (totals.join(stores.select("store_code", "store_type"), "store_code")
                   .groupBy("store_type")
                   .agg(F.sum("revenue").alias("_revenue"),
-                       F.sum("joined_orders").alias("_orders"))
+                       F.sum("joined_orders").alias("_orders"),
+                       F.first("_grand").alias("_grand"))
                   .filter(F.col("_orders") > 0))
-    share = F.try_divide(F.col("_revenue") * 100, grand_total)
+    share = F.try_divide(F.col("_revenue") * 100, F.col("_grand"))
     return grid.select("store_type", _money(F.col("_revenue")).alias("total_sales"),
                        _money(share).alias("percentage_total(%)"))
 

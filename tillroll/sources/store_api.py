@@ -112,3 +112,21 @@ def _http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int
 def store_count_from(body: str, key: str = "number_stores", default: int = 451) -> int:
     """The store count from the count endpoint's JSON body; `default` if the key is absent."""
     return int(json.loads(body).get(key, default))
+
+
+def land_store_responses(spark: SparkSession, warehouse, store_count: int, base_url: str,
+                         run_id: str, headers: Mapping[str, str] | None = None,
+                         table: str = "store_api_responses", partitions: int = 8,
+                         fetch: Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
+                         | None = None) -> DataFrame:
+    """Fetch every store once per run and land the responses as a warehouse table.
+
+    A run that already landed its responses returns them without fetching again, so
+    cleaning, retries of failed tasks downstream and re-runs all read the same landed
+    rows. `warehouse` is a `tillroll.sinks.warehouse.Warehouse`.
+    """
+    if warehouse.commit_of_run(table, run_id) is None:
+        fetched = fetch_store_responses(spark, store_count, base_url, headers, partitions,
+                                        fetch=fetch)
+        warehouse.replace(table, fetched, run_id=run_id, label=None)
+    return warehouse.read(table)
