@@ -110,3 +110,10 @@ def test_warehouse_sql_runs_over_the_six_tables(spark, medium_folder):
                              args={"q": 0}).first().n
     assert got == jobs.load_orders(spark, medium_folder).count()
     assert jobs.warehouse_sql(spark, medium_folder).filter(F.col("orders") > 0).count() > 0
+
+
+def test_sql_over_committed_tables(spark, medium_folder, scratch_dir):
+    jobs.build_warehouse(spark, medium_folder, warehouse_root=scratch_dir)
+    got = jobs.committed_warehouse_sql(
+        spark, "SELECT COUNT(*) AS n FROM dim_store_details", warehouse_root=scratch_dir).first().n
+    assert got == jobs.load_stores(spark, medium_folder).count()

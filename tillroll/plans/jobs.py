@@ -416,6 +416,20 @@ def warehouse_sql(spark: SparkSession, folder: str, sql: str = WAREHOUSE_SQL_EXA
     return spark.sql(sql, args=args)
 
 
+def committed_tables(spark: SparkSession, warehouse_root: str | None = None
+                     ) -> dict[str, DataFrame]:
+    """The committed warehouse tables under `warehouse_root`, by name."""
+    warehouse = Warehouse.of_session(spark, warehouse_root)
+    return {t.name: warehouse.read(t.name) for t in WAREHOUSE_TABLES if warehouse.exists(t.name)}
+
+
+def committed_warehouse_sql(spark: SparkSession, sql: str, warehouse_root: str | None = None,
+                            args: dict | None = None) -> DataFrame:
+    """Run caller-supplied SQL over the committed warehouse tables (no reload)."""
+    register_warehouse_views(spark, committed_tables(spark, warehouse_root))
+    return spark.sql(sql, args=args)
+
+
 def build_warehouse(spark: SparkSession, folder: str, warehouse_root: str | None = None,
                     run_id: str | None = None) -> DataFrame:
     """Load, check and replace the six warehouse tables; report per table."""
@@ -442,6 +456,7 @@ def export_reports_csv(spark: SparkSession, folder: str, out_dir: str | None = N
     for name, money in EXPORTED_REPORTS:
         path = f"{out_dir}/{name}"
         write_report_csv(globals()[name](spark, folder), path, money)
-        lines = spark.read.text(path).count() - 1
+        lines = (spark.read.option("header", True).option("multiLine", True)
+                 .option("escape", '"').csv(path).count())
         counts.append((name, lines))
     return spark.createDataFrame(counts, "report string, row_count long")
