@@ -117,3 +117,15 @@ def test_sql_over_committed_tables(spark, medium_folder, scratch_dir):
     got = jobs.committed_warehouse_sql(
         spark, "SELECT COUNT(*) AS n FROM dim_store_details", warehouse_root=scratch_dir).first().n
     assert got == jobs.load_stores(spark, medium_folder).count()
+
+
+def test_build_writes_the_violating_keys(spark, medium_folder, scratch_dir):
+    from tillroll.plans.warehouse import violations_table
+    report = {r.table_name: r for r in
+              jobs.build_warehouse(spark, medium_folder, warehouse_root=scratch_dir).collect()}
+    wh = Warehouse(spark, scratch_dir)
+    keys = wh.read(violations_table("dim_users", "key"))
+    assert keys.agg(F.sum("occurrences")).first()[0] == report["dim_users"].key_violations
+    orphans = wh.read(violations_table("orders_table", "foreign_key"))
+    assert orphans.count() == report["orders_table"].fk_violations
+    assert wh.read(violations_table("dim_store_details", "key")).count() == 0

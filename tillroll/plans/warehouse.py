@@ -19,7 +19,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.constraints import conform, orphan_orders, type_violation_rows
+from tillroll.plans.constraints import (
+    conform,
+    duplicate_keys,
+    orphan_orders,
+    type_check_counts,
+    type_violation_rows,
+)
 from tillroll.plans.loads import clean_source, landed_sources
 from tillroll.schemas import WAREHOUSE_TABLES, WarehouseTable
 from tillroll.sinks.warehouse import Warehouse, content_fingerprint
@@ -75,6 +81,7 @@ def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_
 
     cleaned = stage(warehouse, table.name, clean_source(table, raw))
     stats = _table_stats(cleaned, table)
+    record_violations(warehouse, table, cleaned, run_id)
     rows = conform(cleaned, table)
     written = stats["key_violations"] == 0 and stats["type_violations"] == 0
     if written:
@@ -89,12 +96,28 @@ def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_
     return {"table_name": table.name, **stats, "written": written}, rows
 
 
+def violations_table(table_name: str, check: str) -> str:
+    """Name of the audit table holding `check` violations of `table_name`."""
+    return f"{table_name}__{check}_violations"
+
+
+def record_violations(warehouse: Warehouse, table: WarehouseTable, cleaned: DataFrame,
+                      run_id: str) -> None:
+    """Write the violating keys and the per-column type violations of one table."""
+    warehouse.replace_if_changed(violations_table(table.name, "key"),
+                                 duplicate_keys(cleaned, table.name, table.key), run_id)
+    counts = type_check_counts(cleaned, table).filter(F.col("violations") > 0)
+    warehouse.replace_if_changed(violations_table(table.name, "type"), counts, run_id)
+
+
 def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame],
                     warehouse: Warehouse, run_id: str | None = None,
                     tables: Sequence[WarehouseTable] = WAREHOUSE_TABLES) -> DataFrame:
     """Run the loads, then the foreign-key checks over their returned rows.
 
-    Returns one row per table: table_name, rows, key_violations, type_violations,
+    The violating keys of each check are written as audit tables beside the warehouse
+    tables (`<table>__key_violations`, `<table>__type_violations` and
+    `orders_table__foreign_key_violations`). Returns one row per table: table_name, rows, key_violations, type_violations,
     written and fk_violations (orders breaking at least one foreign key, on the
     orders_table row; 0 elsewhere).
     """
@@ -106,7 +129,10 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame],
         loaded[table.name] = rows
     fk_violations = 0
     if len(loaded) == len(WAREHOUSE_TABLES):
-        fk_violations = orphan_orders(loaded["orders_table"], loaded).count()
+        orphans = violations_table("orders_table", "foreign_key")
+        warehouse.replace_if_changed(orphans, orphan_orders(loaded["orders_table"], loaded),
+                                     run_id)
+        fk_violations = warehouse.current(orphans).rows
     out = [(r["table_name"], r["rows"], r["key_violations"], r["type_violations"],
             r["written"], fk_violations if r["table_name"] == "orders_table" else 0)
            for r in reports]

@@ -138,6 +138,19 @@ class Warehouse:
                            stats["hash"])
 
 
+    def replace_if_changed(self, name: str, df: DataFrame, run_id: str = "") -> Commit:
+        """Replace `name` with `df` unless its current content is already the same.
+
+        Meant for small audit tables; the comparison is by row count and content hash.
+        """
+        stats = content_fingerprint(df).first()
+        current = self.current(name)
+        if current is not None and current.fingerprint == stats["hash"] \
+                and current.rows == stats["rows"]:
+            return current
+        return self.replace(name, df, run_id=run_id, label=None)
+
+
 def duplicate_key_rows(df: DataFrame, key: str) -> int:
     """Rows whose `key` is null or shared with another row."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
