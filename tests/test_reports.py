@@ -147,3 +147,9 @@ def test_cleaning_and_reports_run_without_python_workers(spark, medium_folder):
 def test_channel_report_scans_orders_once(spark, medium_folder):
     plan = jobs.sales_by_channel(spark, medium_folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_command_line_lists_the_jobs():
+    from tillroll.__main__ import available_jobs
+    found = available_jobs()
+    assert {"top_sales_months", "build_warehouse", "load_orders", "sale_gaps"} <= set(found)
