@@ -272,7 +272,7 @@ def mean_sale_gap_legacy(dates: DataFrame) -> DataFrame:
     return _mean_gap(dates, time_of_day_seconds(F.col("timestamp")))
 
 
-def sale_gaps(dates: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def sale_gaps(dates: DataFrame) -> DataFrame:
     """For every sale time, the gap in seconds to the next sale of its year in time-of-day order.
 
     Ties are ordered by date_uuid. A time of day has at most 86,400 values, so the work
@@ -281,14 +281,18 @@ def sale_gaps(dates: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) ->
     every row. A row that is not the last of its second has gap 0; the last one's gap
     runs to the next occupied second; the year's last row and rows without a valid time
     have a null gap.
+
+    Both sides come from the same cleaned rows, whose exchange the plan reuses. The
+    join is left to adaptive execution, which broadcasts the per-second side from its
+    measured size and splits a second that holds many rows.
     """
     rows = dates.select("year", "date_uuid", "timestamp",
                         time_of_day_seconds(F.col("timestamp")).alias("_s"))
-    seconds = (rows.filter(F.col("_s").isNotNull()).groupBy("year", "_s")
+    # Rows without a valid time form a null second; it sorts first and never matches
+    # in the join, and leaving it in keeps both sides on one reused exchange.
+    seconds = (rows.groupBy("year", "_s")
                    .agg(F.max("date_uuid").alias("_last"))
                    .withColumn("_next", F.lead("_s").over(Window.partitionBy("year").orderBy("_s"))))
-    if fits(seconds, max_broadcast_rows):
-        seconds = F.broadcast(seconds)
     joined = rows.join(seconds, ["year", "_s"], "left")
     gap = (F.when(F.col("_s").isNull(), F.lit(None))
             .when(F.col("date_uuid") < F.col("_last"), F.lit(0))
