@@ -190,3 +190,32 @@ def test_landing_fetches_once_per_run(spark, scratch_dir):
     assert wh.current("store_api_responses").version == version
     rows, unanswered = latest_store_rows(again)
     assert rows.count() == 5 and unanswered.count() == 0
+
+
+def test_users_and_orders_load_from_the_database(spark, medium_folder):
+    from tillroll.plans import loads
+    from tillroll.sources.landing import read_landed
+    url = "jdbc:derby:memory:loadtest;create=true"
+    for name in ("legacy_users", "orders_table"):
+        read_landed(spark, medium_folder, name).write.jdbc(
+            url, f'"{name}"', mode="overwrite", properties=DERBY)
+    for table, landed in ((loads.TABLES_BY_NAME["dim_users"], loads.load_users),
+                          (loads.TABLES_BY_NAME["orders_table"], loads.load_orders)):
+        got = loads.load_from_database(spark, table, url, "APP", DERBY, num_partitions=3)
+        expected = landed(spark, medium_folder)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    with pytest.raises(ValueError):
+        loads.load_from_database(spark, loads.TABLES_BY_NAME["dim_products"], url, "APP", DERBY)
+
+
+def test_cards_load_from_documents(spark, scratch_dir):
+    from tillroll.plans.loads import load_cards_from_documents
+    # Made-up card rows, including a repeated page header and a marked number.
+    write(f"{scratch_dir}/cards/a.txt",
+          "card_number|expiry_date|card_provider|date_payment_confirmed\n"
+          "??4000111|01/30|VISA|2020-01-02\f"
+          "card_number|expiry_date|card_provider|date_payment_confirmed\n"
+          "card_number|expiry_date|card_provider|date_payment_confirmed\n"
+          "5000222|02/31|Mastercard|2021/03/04")
+    got = load_cards_from_documents(spark, f"{scratch_dir}/cards/*.txt", pipe_extractor())
+    assert sorted(r.card_number for r in got.collect()) == ["4000111", "5000222"]

@@ -82,3 +82,38 @@ load_stores = _loader(DIM_STORE_DETAILS)
 load_products = _loader(DIM_PRODUCTS)
 load_orders = _loader(ORDERS_TABLE)
 load_date_times = _loader(DIM_DATE_TIMES)
+
+
+# Tables that the operational database holds, with the numeric column that splits a
+# parallel read into ranges.
+DATABASE_TABLES = {"legacy_users": "index", "orders_table": "level_0"}
+
+
+def load_from_database(spark: SparkSession, table: WarehouseTable, url: str, namespace: str,
+                       properties: Mapping[str, str] | None = None, num_partitions: int = 8
+                       ) -> DataFrame:
+    """Warehouse rows of `table` read from its operational database table.
+
+    The database's table list is checked first (an unlisted source raises ValueError),
+    then the table is read in `num_partitions` ranges of its row-number column.
+    """
+    from tillroll.sources.jdbc import read_table
+
+    if table.source not in DATABASE_TABLES:
+        raise ValueError(f"{table.source} is not a database table")
+    raw = read_table(spark, url, table.source, namespace,
+                     partition_column=DATABASE_TABLES[table.source],
+                     num_partitions=num_partitions, properties=properties)
+    return load_rows(table, raw)
+
+
+def load_cards_from_documents(spark: SparkSession, path: str, extractor=None) -> DataFrame:
+    """dim_card_details rows from the card tables of the documents matching `path`.
+
+    The documents' tables are stacked by column name (see
+    `tillroll.sources.documents`); `extractor` defaults to the PDF extractor.
+    """
+    from tillroll.sources.documents import pdf_tables, read_document_tables
+
+    raw = read_document_tables(spark, path, extractor or pdf_tables)
+    return load_rows(DIM_CARD_DETAILS, raw)
