@@ -66,12 +66,15 @@ JOBS = {
     "store_source_differences": jobs.store_source_differences,
     "quarantine_rejected_orders": jobs.quarantine_rejected_orders,
     "sink_replace_table": jobs.sink_replace_table,
+    "top_customers_by_revenue": jobs.top_customers_by_revenue,
+    "sales_by_weight_class": jobs.sales_by_weight_class,
 }
 
 # Jobs whose row order is part of the result.
 ORDERED = {"busiest_localities", "staff_per_country", "top_sales_months",
            "top_sales_year_months", "country_sales_by_store_type", "mean_sale_gap",
-           "mean_sale_gap_legacy", "sale_cadence", "sales_by_channel"}
+           "mean_sale_gap_legacy", "sale_cadence", "sales_by_channel",
+           "top_customers_by_revenue", "sales_by_weight_class"}
 
 
 def test_every_reference_has_a_job():

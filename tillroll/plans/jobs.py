@@ -297,6 +297,17 @@ def sales_share_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
         load_orders(spark, folder), load_stores(spark, folder), load_products(spark, folder))
 
 
+def top_customers_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k users with the highest revenue."""
+    return reports.top_customers_by_revenue(load_orders(spark, folder),
+                                            load_products(spark, folder), k)
+
+
+def sales_by_weight_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per product weight class."""
+    return reports.sales_by_weight_class(load_orders(spark, folder), load_products(spark, folder))
+
+
 def mean_sale_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, the mean time between consecutive sales, longest first."""
     return reports.mean_sale_gap(load_date_times(spark, folder))

@@ -119,6 +119,46 @@ def sales_share_by_store_type(orders: DataFrame, stores: DataFrame, products: Da
                        _money(share).alias("percentage_total(%)"))
 
 
+def top_customers_by_revenue(orders: DataFrame, products: DataFrame, k: int = 10,
+                              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The k users with the highest revenue: user_uuid, orders, total_sales.
+
+    Orders per user follow a steep power law, so orders are first reduced to
+    (user, product) totals by a partial aggregate, then priced. Orders whose product
+    is unknown count in `orders` but add no revenue; ties by user_uuid.
+    """
+    pairs = orders.groupBy("user_uuid", "product_code").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("product_quantity").alias("_units"))
+    prices = price_lookup(products)
+    if fits(prices, max_broadcast_rows):
+        prices = F.broadcast(prices)
+    per_user = (pairs.join(prices, "product_code", "left").groupBy("user_uuid")
+                     .agg(F.sum("_n").cast("long").alias("orders"),
+                          _money(F.sum(F.col("_units") * F.col("_price"))).alias("total_sales")))
+    return (per_user.orderBy(F.col("total_sales").desc_nulls_last(), F.col("user_uuid"))
+                    .limit(k))
+
+
+def sales_by_weight_class(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue per product weight class, largest revenue first.
+
+    Orders are reduced per product before meeting the catalogue; orders whose product
+    is unknown are left out. Ordered by revenue descending, ties by class.
+    """
+    per_product = orders.groupBy("product_code").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("product_quantity").alias("_units"))
+    catalogue = products.select("product_code", "weight_class",
+                                F.col("product_price_pounds").cast(MONEY).alias("_price"))
+    if fits(catalogue):
+        catalogue = F.broadcast(catalogue)
+    joined = per_product.join(catalogue, "product_code")
+    return (joined.groupBy("weight_class")
+                  .agg(F.sum("_n").cast("long").alias("orders"),
+                       F.sum("_units").cast("long").alias("units"),
+                       _money(F.sum(F.col("_units") * F.col("_price"))).alias("total_sales"))
+                  .orderBy(F.col("total_sales").desc_nulls_last(), "weight_class"))
+
+
 def date_totals(orders: DataFrame, products: DataFrame,
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Per date_uuid: orders joined to a product and their revenue.
