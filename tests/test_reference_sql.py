@@ -68,13 +68,16 @@ JOBS = {
     "sink_replace_table": jobs.sink_replace_table,
     "top_customers_by_revenue": jobs.top_customers_by_revenue,
     "sales_by_weight_class": jobs.sales_by_weight_class,
+    "failed_store_fetches": jobs.failed_store_fetches,
+    "unanswered_stores": jobs.unanswered_stores,
+    "build_warehouse": jobs.build_warehouse,
 }
 
 # Jobs whose row order is part of the result.
 ORDERED = {"busiest_localities", "staff_per_country", "top_sales_months",
            "top_sales_year_months", "country_sales_by_store_type", "mean_sale_gap",
            "mean_sale_gap_legacy", "sale_cadence", "sales_by_channel",
-           "top_customers_by_revenue", "sales_by_weight_class"}
+           "top_customers_by_revenue", "sales_by_weight_class", "build_warehouse"}
 
 
 def test_every_reference_has_a_job():
