@@ -22,7 +22,7 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tillroll-tests-")
-    session = build_session(master="local[4]", conf={
+    session = build_session(master="local[8]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": f"{scratch}/spark-warehouse",
