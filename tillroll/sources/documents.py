@@ -53,10 +53,19 @@ def extract_cells(documents: DataFrame, extractor: Extractor) -> DataFrame:
 
 def read_document_tables(spark: SparkSession, path: str, extractor: Extractor = pdf_tables,
                          columns: list[str] | None = None) -> DataFrame:
-    """Every table of every document matching `path`, stacked by column name."""
+    """Every table of every document matching `path`, stacked by column name.
+
+    With `columns` given, the result is one lazy plan; without it, the extracted cells
+    are checkpointed (when the session names a checkpoint folder) and the column names
+    collected from them, in order of their average position in the tables.
+    """
     documents = spark.read.format("binaryFile").load(path)
     cells = extract_cells(documents, extractor)
     if columns is None:
+        # Finding the column names is a second pass over the cells; checkpoint them so
+        # each document is extracted once (the extractor is the costly part).
+        if spark.sparkContext.getCheckpointDir():
+            cells = cells.checkpoint(eager=True)
         keys = (cells.select(F.posexplode(F.map_keys("cells")).alias("_pos", "_key"))
                      .groupBy("_key").agg(F.avg("_pos").alias("_pos"))
                      .orderBy("_pos", "_key").collect())

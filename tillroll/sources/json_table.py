@@ -31,6 +31,10 @@ def read_json_table(spark: SparkSession, path: str, columns: Sequence[str] | Non
         "_doc",
         F.when(text.startswith("["), F.from_json("value", RECORDS)).alias("_records"),
         F.when(text.startswith("{"), F.from_json("value", COLUMNS)).alias("_columns"))
+    # The layout check, the column names and the rows all read the parsed documents;
+    # checkpoint the parse so each document is parsed once.
+    if spark.sparkContext.getCheckpointDir():
+        docs = docs.checkpoint(eager=True)
     bad = docs.filter(F.col("_records").isNull() & F.col("_columns").isNull()).limit(1).count()
     if bad:
         raise ValueError(f"{path}: a document is neither column-oriented nor an array of rows")
