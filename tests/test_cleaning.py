@@ -88,3 +88,17 @@ def test_products_keep_bad_prices_and_dates_but_not_bad_weights(spark):
     assert rows["P-2"].date_added is None
     assert rows["P-4"].uuid == UUID_A
     assert rows["P-4"].still_available is True and rows["P-4"].weight_class == "Light"
+
+
+def test_type_check_flags_overflow_and_long_text(spark):
+    from tillroll.plans.constraints import conform, type_check_counts
+    from tillroll.schemas import ORDERS_TABLE
+    raw = spark.createDataFrame([order(1, 1, qty=40000), order(2, 2, card_number="4" * 20),
+                                 order(3, 3, qty=-32768), order(4, 4, date_uuid="not-a-uuid")],
+                                ORDERS)
+    cleaned = clean_orders(raw)
+    counts = {r.column_name: r.violations for r in type_check_counts(cleaned, ORDERS_TABLE).collect()}
+    assert counts == {"order_id": 0, "date_uuid": 1, "user_uuid": 0, "card_number": 1,
+                      "store_code": 0, "product_code": 0, "product_quantity": 1}
+    typed = {r.order_id: r.product_quantity for r in conform(cleaned, ORDERS_TABLE).collect()}
+    assert typed[1] is None and typed[3] == -32768
