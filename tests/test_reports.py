@@ -153,3 +153,23 @@ def test_command_line_lists_the_jobs():
     from tillroll.__main__ import available_jobs
     found = available_jobs()
     assert {"top_sales_months", "build_warehouse", "load_orders", "sale_gaps"} <= set(found)
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+def test_no_python_in_cleaning_checks_or_reports(spark, small_folder):
+    for job in (jobs.load_users, jobs.load_cards, jobs.load_stores, jobs.load_products,
+                jobs.load_orders, jobs.load_date_times, jobs.conform_types,
+                jobs.primary_key_check, jobs.orphan_orders, jobs.store_revenue_totals,
+                jobs.sales_share_by_store_type, jobs.monthly_revenue_by_year,
+                jobs.mean_sale_gap, jobs.sale_gaps, jobs.sale_cadence,
+                jobs.quarantine_rejected_orders, jobs.store_source_differences):
+        plan = job(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_period_filter_reaches_the_scan(spark, small_folder):
+    plan = jobs.filter_time_period(spark, small_folder)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PushedFilters: [In(time_period" in plan
