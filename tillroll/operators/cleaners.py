@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillroll.functions.dates import ISO_DATE, parse_date, parse_mixed_date
 from tillroll.functions.ids import has_uuid_shape, is_canonical_uuid
@@ -28,6 +29,7 @@ from tillroll.functions.products import (
 )
 from tillroll.functions.text import first_integer, strip_leading_marks
 from tillroll.operators.rows import (
+    all_present,
     distinct_rows,
     drop_incomplete,
     drop_incomplete_except,
@@ -60,9 +62,18 @@ def _drop_label(df: DataFrame, label: str | None) -> DataFrame:
 
 def base_clean(df: DataFrame, sentinels: Sequence[str] = NULL_TEXT,
                label: str | None = None) -> DataFrame:
-    """Missing markers to null, repeated rows removed, incomplete rows dropped, label removed."""
-    df = drop_incomplete(distinct_rows(null_sentinels(df, sentinels)))
-    return _drop_label(df, label)
+    """Missing markers to null, repeated rows removed, incomplete rows dropped, label removed.
+
+    Dropping a row that holds a null or a marker commutes with removing repeated rows,
+    so the drop is written first, on the raw columns (not null, not a marker). Those
+    are plain comparisons that the Parquet scan applies itself, and the rows that
+    remain hold no marker, so nothing is left to null.
+    """
+    keep = all_present(df.columns)
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StringType):
+            keep = keep & ~F.col(f.name).isin(*sentinels)
+    return _drop_label(distinct_rows(df.filter(keep)), label)
 
 
 def repair_uk_country_code(df: DataFrame) -> DataFrame:
