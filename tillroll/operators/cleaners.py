@@ -60,20 +60,27 @@ def _drop_label(df: DataFrame, label: str | None) -> DataFrame:
     return df.drop(label) if label and label in df.columns else df
 
 
-def base_clean(df: DataFrame, sentinels: Sequence[str] = NULL_TEXT,
-               label: str | None = None) -> DataFrame:
-    """Missing markers to null, repeated rows removed, incomplete rows dropped, label removed.
+def complete_rows(df: DataFrame, sentinels: Sequence[str] = NULL_TEXT) -> DataFrame:
+    """Rows with no null and no missing marker in any column, values unchanged.
 
-    Dropping a row that holds a null or a marker commutes with removing repeated rows,
-    so the drop is written first, on the raw columns (not null, not a marker). Those
-    are plain comparisons that the Parquet scan applies itself, and the rows that
-    remain hold no marker, so nothing is left to null.
+    Plain comparisons on the raw columns (not null, not a marker), which the Parquet
+    scan applies itself. Since the rows kept hold no marker, nothing is left to null.
     """
     keep = all_present(df.columns)
     for f in df.schema.fields:
         if isinstance(f.dataType, StringType):
             keep = keep & ~F.col(f.name).isin(*sentinels)
-    return _drop_label(distinct_rows(df.filter(keep)), label)
+    return df.filter(keep)
+
+
+def base_clean(df: DataFrame, sentinels: Sequence[str] = NULL_TEXT,
+               label: str | None = None) -> DataFrame:
+    """Missing markers to null, repeated rows removed, incomplete rows dropped, label removed.
+
+    Dropping a row that holds a null or a marker commutes with removing repeated rows,
+    so the drop (`complete_rows`) comes first and reaches the scan.
+    """
+    return _drop_label(distinct_rows(complete_rows(df, sentinels)), label)
 
 
 def repair_uk_country_code(df: DataFrame) -> DataFrame:
