@@ -201,7 +201,10 @@ def test_users_and_orders_load_from_the_database(spark, medium_folder):
             url, f'"{name}"', mode="overwrite", properties=DERBY)
     for table, landed in ((loads.TABLES_BY_NAME["dim_users"], loads.load_users),
                           (loads.TABLES_BY_NAME["orders_table"], loads.load_orders)):
-        got = loads.load_from_database(spark, table, url, "APP", DERBY, num_partitions=3)
+        # Derby stores the text as CLOB, which it cannot compare with a literal, so the
+        # cleaning filters run in Spark instead of the database.
+        got = loads.load_from_database(spark, table, url, "APP", DERBY, num_partitions=3,
+                                       push_down=False)
         expected = landed(spark, medium_folder)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     with pytest.raises(ValueError):

@@ -90,8 +90,8 @@ DATABASE_TABLES = {"legacy_users": "index", "orders_table": "level_0"}
 
 
 def load_from_database(spark: SparkSession, table: WarehouseTable, url: str, namespace: str,
-                       properties: Mapping[str, str] | None = None, num_partitions: int = 8
-                       ) -> DataFrame:
+                       properties: Mapping[str, str] | None = None, num_partitions: int = 8,
+                       push_down: bool = True) -> DataFrame:
     """Warehouse rows of `table` read from its operational database table.
 
     The database's table list is checked first (an unlisted source raises ValueError),
@@ -103,7 +103,8 @@ def load_from_database(spark: SparkSession, table: WarehouseTable, url: str, nam
         raise ValueError(f"{table.source} is not a database table")
     raw = read_table(spark, url, table.source, namespace,
                      partition_column=DATABASE_TABLES[table.source],
-                     num_partitions=num_partitions, properties=properties)
+                     num_partitions=num_partitions, properties=properties,
+                     push_down=push_down)
     return load_rows(table, raw)
 
 
