@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import byte_slices
-from tillroll.llm.words import cached_tokens
+from tillroll.llm.words import EXACT_BYTES, TokenCache, cached_tokens, mark_cuts
 
 # How GPT-2-style vocabularies cut a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?!\S)|\s+")
 NO_MERGE = np.iinfo(np.int32).max
-CACHED_PARTS = 800_000  # encoded words a Python worker remembers, about 120 MB
+CACHED_PARTS = 2_000_000  # encoded words a Python worker remembers, about 60 MB
 # Bytes that cannot begin white space; letters that share a first byte with a wide space
 # only make parts longer.
 _NOT_SPACE = np.arange(256) > 0x20
@@ -81,7 +81,7 @@ class ByteBpe:
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         table = np.array(pairs, np.int64).reshape(-1, 2)
         self.pairs = PairTable(table[:, 0], table[:, 1].astype(np.int32))
-        self.cache: dict[int, bytes] = {}
+        self.cache = TokenCache(CACHED_PARTS)
 
     def _merge(self, ids: np.ndarray, rows: np.ndarray, out: list[bytes]) -> None:
         """Merge every row's leftmost pair of least rank until no row has one.
@@ -136,8 +136,8 @@ class ByteBpe:
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and where each text's ids start in it.
 
-        Texts are cut before a space that a non-space follows: no piece of the split
-        pattern crosses such a cut. A cut part that was met before, by its 64-bit hash, is
+        Texts are cut before a space that a non-space follows, and between a letter and a
+        mark: no piece of the split pattern crosses such a cut. A cut part that was met before, by its 64-bit hash, is
         taken from the cache.
         """
         raw = np.frombuffer(b"".join(texts), np.uint8)
@@ -147,10 +147,11 @@ class ByteBpe:
         cut = np.zeros(len(raw) + 1, bool)
         cut[:-2] = (raw[:-1] == 0x20) & _NOT_SPACE[raw[1:]]
         cut[bounds[1:][bounds[1:] > 0] - 1] = False  # what follows belongs to the next text
+        cut[mark_cuts(raw)] = True
         cut[bounds] = True
         edges = np.flatnonzero(cut)
         ids, starts = cached_tokens(raw, edges[:-1], edges[1:], self.cache, self._encode_parts,
-                                    CACHED_PARTS)
+                                    EXACT_BYTES)
         return ids, starts[np.searchsorted(edges, bounds)]
 
     def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
@@ -229,21 +230,27 @@ def decode_documents(tokens: DataFrame, ranks_text: bytes, column: str = "token_
     return tokens.select(*kept).mapInArrow(run, schema)
 
 
-def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest()
-                   for ids in batch.column("token_ids")]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_tokens"), pa.array(digests, pa.string()),
-             batch.column("decoded_sha256")],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+def token_digests(docs: DataFrame, ranks_text: bytes) -> DataFrame:
+    """Encode whole texts and decode the ids again: doc_id, n_tokens, ids_sha256 (of the ids
+    as little-endian 32-bit integers) and decoded_sha256 (of the bytes they stand for)."""
+    ranks = docs.sparkSession.sparkContext.broadcast(ranks_text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks.value)
+        for batch in batches:
+            for part in byte_slices(batch, "text"):
+                ids, bounds = codec.encode([t or b"" for t in part.column("text").to_pylist()])
+                each = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(bounds)),
+                     pa.array([hashlib.sha256(x.astype("<u4")).hexdigest() for x in each], pa.string()),
+                     pa.array([hashlib.sha256(codec.decode(x)).hexdigest() for x in each], pa.string())],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document, decode the ids again, and return digests of both."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    ranks = read_ranks()
-    back = decode_documents(encode_documents(docs, ranks), ranks)
-    return back.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                       F.sha2("decoded", 256).alias("decoded_sha256")).mapInArrow(
-        _id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    """Digests of every document's token ids and of what they decode to."""
+    return token_digests(spark.read.parquet(f"{folder}/documents.parquet"), read_ranks())

@@ -12,7 +12,7 @@ from tillroll.session import scratch_path
 
 # Bytes of text that one numpy step works on; keeps a task's memory independent of how
 # many rows Spark puts in an Arrow batch.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def shared_path(spark: SparkSession, purpose: str) -> str:

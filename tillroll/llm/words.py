@@ -13,14 +13,14 @@ import numpy as np
 
 SEPARATOR = re.compile(rb"[\x20\x09-\x0d]")
 _SEED = 20_240_601
-_CHUNK = 1 << 20  # bytes hashed at a time; a longer single word is hashed whole
+_CHUNK = 1 << 19  # bytes hashed at a time; a longer single word is hashed whole
 
 _random = np.random.default_rng(_SEED)
-_BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-EXACT_BYTES = _BYTE_VALUE.copy()  # tells upper from lower case
-_BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+ANY_CASE_BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+EXACT_BYTES = ANY_CASE_BYTES.copy()  # tells upper from lower case
+ANY_CASE_BYTES[ord("A"):ord("Z") + 1] = ANY_CASE_BYTES[ord("a"):ord("z") + 1]
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -55,21 +55,21 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 def segment_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                   values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+                   values: np.ndarray = ANY_CASE_BYTES) -> np.ndarray:
     """64-bit hash of each byte range raw[start:end]; `values` maps a byte to its number."""
     return range_hashes(values[raw], starts, ends)
 
 
 def _hash_chunk(data: bytes, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)
-    space = np.concatenate(([True], _IS_SPACE[raw], [True]))
+    space = np.concatenate(([True], IS_SPACE[raw], [True]))
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     return segment_hashes(raw, starts, ends, values), starts, ends
 
 
 def hash_words(data: bytes,
-               values: np.ndarray = _BYTE_VALUE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+               values: np.ndarray = ANY_CASE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start byte and end byte of each word in `data`, in order."""
     parts, at = [], 0
     while at < len(data):
@@ -120,27 +120,69 @@ def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, size: int = 5) -> list[
     return sets
 
 
-def cached_tokens(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, cache: dict[int, bytes],
+class TokenCache:
+    """Token ids of byte ranges met before, in sorted arrays: some 30 bytes an entry."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys = np.zeros(0, np.uint64)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids, self.used = np.zeros(1024, np.uint32), 0
+
+    def known(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key is or belongs, and whether it is there."""
+        at = np.searchsorted(self.keys, keys)
+        there = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        there[inside] = self.keys[at[inside]] == keys[inside]
+        return at, there
+
+    def add(self, at: np.ndarray, keys: np.ndarray, found: list[bytes]) -> None:
+        """Insert new sorted keys at their places, with ids as little-endian 32-bit integers."""
+        ids = np.frombuffer(b"".join(found), "<u4")
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids[:self.used], np.zeros(self.used + len(ids), np.uint32)))
+        self.ids[self.used:self.used + len(ids)] = ids
+        counts = np.array([len(f) // 4 for f in found], np.int32)
+        self.keys = np.insert(self.keys, at, keys)
+        self.starts = np.insert(self.starts, at, self.used + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, at, counts)
+        self.used += len(ids)
+
+
+def mark_cuts(raw: np.ndarray) -> np.ndarray:
+    """Positions where an ASCII letter is followed by an ASCII mark other than an apostrophe.
+
+    Split patterns of word tokenizers never take letters and marks into one piece.
+    """
+    return np.flatnonzero(_LETTER[raw[:-1]] & _MARK[raw[1:]]) + 1
+
+
+_LETTER = np.isin(np.arange(256), list(range(65, 91)) + list(range(97, 123)))
+_MARK = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"])
+
+
+def cached_tokens(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, cache: TokenCache,
                   encode_new: Callable[[list[bytes]], list[bytes]],
-                  most: int) -> tuple[np.ndarray, np.ndarray]:
+                  values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of the byte ranges raw[start:end], joined, and where each range's ids start.
 
     `encode_new` gives ids as little-endian 32-bit integers and is called for distinct
-    ranges that `cache` does not hold yet; equality is judged by a 64-bit hash. The cache is
-    emptied when it holds more than `most` entries.
+    ranges that `cache` does not hold; ranges are told apart by a 64-bit hash over `values`.
     """
-    hashes, first, which = np.unique(segment_hashes(raw, starts, ends, EXACT_BYTES),
-                                     return_index=True, return_inverse=True)
-    keys = hashes.tolist()
-    new = [i for i, key in enumerate(keys) if key not in cache]
-    at = first[new]
-    found = encode_new([raw[s:e].tobytes() for s, e in zip(starts[at], ends[at], strict=True)])
-    cache.update(zip([keys[i] for i in new], found, strict=True))
-    parts = [cache[key] for key in keys]
-    if len(cache) > most:
+    keys, first, which = np.unique(segment_hashes(raw, starts, ends, values),
+                                   return_index=True, return_inverse=True)
+    if len(cache.keys) > cache.most:
         cache.clear()
-    counts = np.array([len(p) // 4 for p in parts], np.int64)
-    own = np.concatenate(([0], np.cumsum(counts)))
-    out = np.concatenate(([0], np.cumsum(counts[which])))
-    at = np.repeat(own[which] - out[:-1], counts[which]) + np.arange(out[-1])
-    return np.frombuffer(b"".join(parts), "<u4")[at], out
+    at, there = cache.known(keys)
+    if not there.all():
+        new = first[~there]
+        found = encode_new([raw[s:e].tobytes() for s, e in zip(starts[new], ends[new], strict=True)])
+        cache.add(at[~there], keys[~there], found)
+        at, _ = cache.known(keys)
+    counts = cache.counts[at][which].astype(np.int64)
+    out = np.concatenate(([0], np.cumsum(counts)))
+    return cache.ids[np.repeat(cache.starts[at][which] - out[:-1], counts) + np.arange(out[-1])], out
