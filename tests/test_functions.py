@@ -120,7 +120,7 @@ PHONES = [
     ("GB", "+44(0)20 7946 0123", True), ("GB", "+44 20 7946 0123", True),
     ("GB", "(020) 7946 0123", True), ("GB", "02079460123", True),
     ("GB", "020-7946-0123", False), ("GB", "02079460123x5", False),
-    ("GB", "02079460123\n", True),
+    ("GB", "02079460123\n", False),
     ("DE", "+49(0)30 123456", True), ("DE", "1234567", True), ("DE", "123456.7", True),
     ("DE", "030 123456abc", True), ("DE", "123456", False), ("DE", "030.123456", False),
     ("DE", "-" * 60, False),
@@ -141,3 +141,15 @@ def test_phone_rules(spark):
 def test_phone_rule_on_many_hyphens_is_fast(spark):
     df = spark.createDataFrame([("DE", "-" * 5000 + "x")], "cc string, phone string")
     assert df.select(phone_is_valid(F.col("phone"), F.col("cc"))).first()[0] is False
+
+
+def test_dates_keep_to_their_widths(spark):
+    values = ["2004-3-9", "2004-003-09", "+12004-3-9", "2004-03-09", "2004 March 9", "20040309"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [str(r[0]) for r in df.select(parse_mixed_date(F.col("v"))).collect()]
+    assert got == ["2004-03-09", "None", "None", "2004-03-09", "2004-03-09", "2004-03-09"]
+
+
+def test_units_beyond_ascii_are_unknown(spark):
+    df = spark.createDataFrame([("12µg",), ("5кг",), ("5 kg",)], "v string")
+    assert [r[0] for r in df.select(weights_to_kg(F.col("v"))).collect()] == [None, None, 5.0]

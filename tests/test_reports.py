@@ -128,15 +128,28 @@ def test_reports_do_not_depend_on_partitioning(spark, medium_folder):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
-def test_calendar_totals_without_a_broadcast_lookup(spark, medium_folder):
+def test_building_a_report_plan_starts_no_job(spark, medium_folder):
     o = loads.load_orders(spark, medium_folder)
     p = loads.load_products(spark, medium_folder)
-    small = reports.date_totals(o, p).collect()
-    shuffled = reports.date_totals(o, p, max_broadcast_rows=0).collect()
-    assert sorted(map(tuple, small)) == sorted(map(tuple, shuffled))
-    a = reports.store_totals(o, p).collect()
-    b = reports.store_totals(o, p, max_broadcast_rows=0).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    d = loads.load_date_times(spark, medium_folder)
+    s = loads.load_stores(spark, medium_folder)
+    spark.sparkContext.setJobGroup("planning-only", "plans")
+    try:
+        for plan in (reports.top_sales_months(o, d, p), reports.store_revenue_totals(o, p),
+                     reports.sales_share_by_store_type(o, s, p), reports.sales_by_weight_class(o, p)):
+            plan._jdf.queryExecution().optimizedPlan()
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning-only")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_gaps_of_repeated_sale_times_sum_to_the_range(spark):
+    rows = [("2001", "a", "10:00:00"), ("2001", "a", "10:00:00"), ("2001", "b", "10:00:00"),
+            ("2001", "c", "10:00:30"), ("2001", "c", "10:00:30"), ("2001", "d", "11:00:00")]
+    dates = spark.createDataFrame(rows, "year string, date_uuid string, timestamp string")
+    gaps = [r.gap_seconds for r in reports.sale_gaps(dates).collect()]
+    assert len(gaps) == 6 and gaps.count(None) == 1
+    assert sorted(g for g in gaps if g is not None) == [0, 0, 0, 30, 3570]
 
 
 def test_cleaning_and_reports_run_without_python_workers(spark, medium_folder):

@@ -129,3 +129,20 @@ def test_build_writes_the_violating_keys(spark, medium_folder, scratch_dir):
     orphans = wh.read(violations_table("orders_table", "foreign_key"))
     assert orphans.count() == report["orders_table"].fk_violations
     assert wh.read(violations_table("dim_store_details", "key")).count() == 0
+
+
+def test_a_resumed_run_reads_its_own_version(spark, scratch_dir):
+    """Run "a" resumes after run "b" replaced the table, with b's commit the newest."""
+    house = Warehouse(spark, scratch_dir)
+    for run, n in (("a", 3), ("b", 5)):
+        house.commit("t", house.write_version("t", spark.range(n)), run, n)
+    assert house.read("t").count() == 5
+    assert house.read_version("t", house.commit_of_run("t", "a")).count() == 3
+
+
+def test_commits_rise_when_the_clock_runs_backwards(spark, scratch_dir, monkeypatch):
+    house = Warehouse(spark, scratch_dir)
+    house.commit("t", house.write_version("t", spark.range(1)), "a", 1)
+    monkeypatch.setattr("time.time", lambda: 1.0)
+    house.commit("t", house.write_version("t", spark.range(2)), "b", 2)
+    assert house.read("t").count() == 2

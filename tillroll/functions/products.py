@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # thousands separator.
 _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
 # A number, optional spaces, then the run of letters naming its unit.
-_NUMBER_AND_UNIT = _NUMBER + r"\s*([A-Za-z]*)"
+_NUMBER_AND_UNIT = _NUMBER + r"\s*(\p{L}*)"
 
 # Kilograms per unit when the unit is read from the text.
 OUNCE_KG = 0.028349523125

@@ -49,12 +49,3 @@ def drop_incomplete_except(df: DataFrame, exempt: Column, exempt_nullable: Seque
     `exempt_nullable` (and nowhere else)."""
     required = [c for c in df.columns if c not in set(exempt_nullable)]
     return df.filter(all_present(df.columns) | (exempt & all_present(required)))
-
-
-def drop_columns(df: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
-    """Remove `columns`; with `strict`, each must exist."""
-    if strict:
-        missing = [c for c in columns if c not in df.columns]
-        if missing:
-            raise ValueError(f"columns not found: {missing}")
-    return df.drop(*columns)

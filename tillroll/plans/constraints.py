@@ -20,7 +20,6 @@ from pyspark.sql.types import (
 )
 
 from tillroll.functions.ids import has_uuid_shape
-from tillroll.plans.joins import small_side
 from tillroll.schemas import FOREIGN_KEYS, WarehouseTable
 
 INTEGER_RANGES = {"smallint": (-32768, 32767), "bigint": (-(2 ** 63), 2 ** 63 - 1)}
@@ -146,12 +145,11 @@ def primary_key_check(loaded: Mapping[str, DataFrame], tables: tuple[WarehouseTa
 
 
 def missing_references(orders: DataFrame, dimension: DataFrame, column: str,
-                       ignore_case: bool = False, broadcast_dimension: bool = False
-                       ) -> DataFrame:
+                       ignore_case: bool = False) -> DataFrame:
     """Orders whose non-null `column` matches no row of `dimension`: order_id, column.
 
-    An anti join; with `broadcast_dimension` the dimension's keys are broadcast when
-    their count is within the broadcast bound.
+    An anti join against the dimension's keys, which adaptive execution broadcasts if
+    their measured size allows it.
     """
     def key(c: Column) -> Column:
         return F.lower(c) if ignore_case else c
@@ -159,22 +157,15 @@ def missing_references(orders: DataFrame, dimension: DataFrame, column: str,
     facts = (orders.filter(F.col(column).isNotNull())
                    .select("order_id", column, key(F.col(column)).alias("_ref")))
     keys = dimension.select(key(F.col(column)).alias("_ref")).filter(F.col("_ref").isNotNull())
-    if broadcast_dimension:
-        keys = small_side(keys.distinct())
     return facts.join(keys, "_ref", "left_anti").select("order_id", column)
 
 
-# Dimensions small enough by design to be worth a checked broadcast.
-_SMALL_DIMENSIONS = {"dim_store_details", "dim_products"}
-
-
 def foreign_key_violations(orders: DataFrame, loaded: Mapping[str, DataFrame],
                            column: str) -> DataFrame:
     """The orders breaking the foreign key on `column`."""
     for fk_column, dim_name, ignore_case in FOREIGN_KEYS:
         if fk_column == column:
-            return missing_references(orders, loaded[dim_name], column, ignore_case,
-                                      dim_name in _SMALL_DIMENSIONS)
+            return missing_references(orders, loaded[dim_name], column, ignore_case)
     raise ValueError(f"no foreign key on {column}")
 
 
@@ -188,10 +179,9 @@ def orphan_orders(orders: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFra
 
     One pass over the cleaned orders: each dimension's distinct keys are left-joined
     with a marker (unique keys, so no order is repeated), and an order misses a key
-    when its value is not null and the marker is; rows sharing an order id are merged
-    after the violations are filtered. The small dimensions are broadcast
-    after a size check; the others are shuffle joins that adaptive execution may split
-    when one key holds many orders.
+    when its value is not null and the marker is. Orders that share an order id keep a
+    row each. Adaptive execution broadcasts small dimensions and splits a key that holds
+    many orders.
     """
     flagged = orders.select("order_id", *[c for c, _ in ORPHAN_FLAGS])
     for (column, dim_name, ignore_case), (_, flag) in zip(FOREIGN_KEYS, ORPHAN_FLAGS):
@@ -200,8 +190,6 @@ def orphan_orders(orders: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFra
         keys = (loaded[dim_name].select(key(F.col(column)).alias("_ref"))
                 .filter(F.col("_ref").isNotNull()).distinct()
                 .withColumn("_hit", F.lit(True)))
-        if dim_name in _SMALL_DIMENSIONS:
-            keys = small_side(keys)
         flagged = (flagged.join(keys, key(flagged[column]) == keys["_ref"], "left")
                           .withColumn(flag, F.col(column).isNotNull() & F.col("_hit").isNull())
                           .drop("_ref", "_hit"))
@@ -209,5 +197,4 @@ def orphan_orders(orders: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFra
     any_missing = F.lit(False)
     for name in flags:
         any_missing = any_missing | F.col(name)
-    return (flagged.filter(any_missing).groupBy("order_id")
-                   .agg(*[F.bool_or(name).alias(name) for name in flags]))
+    return flagged.filter(any_missing).select("order_id", *flags)

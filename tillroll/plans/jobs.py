@@ -6,6 +6,8 @@ the whole tables; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,6 +190,15 @@ load_products = loads.load_products
 load_orders = loads.load_orders
 load_date_times = loads.load_date_times
 
+# The same rows, with the warehouse table replaced where its checks pass. Reports use the
+# plain loads above, which write nothing.
+replace_users = warehouse.replace_from_source(loads.DIM_USERS)
+replace_cards = warehouse.replace_from_source(loads.DIM_CARD_DETAILS)
+replace_stores = warehouse.replace_from_source(loads.DIM_STORE_DETAILS)
+replace_products = warehouse.replace_from_source(loads.DIM_PRODUCTS)
+replace_orders = warehouse.replace_from_source(loads.ORDERS_TABLE)
+replace_date_times = warehouse.replace_from_source(loads.DIM_DATE_TIMES)
+
 
 # --- checks ---------------------------------------------------------------------------
 
@@ -378,6 +389,16 @@ def load_stores_from_api(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def replace_stores_from_api(spark: SparkSession, folder: str,
+                            warehouse_root: str | None = None) -> DataFrame:
+    """The same rows, with dim_store_details replaced where its checks pass."""
+    raw, _unanswered = store_api.latest_store_rows(_api_responses(spark, folder))
+    _report, rows = warehouse.load_table(
+        Warehouse.of_session(spark, warehouse_root), loads.DIM_STORE_DETAILS, raw, uuid.uuid4().hex,
+        clean=lambda stores: cleaners.clean_stores(stores, sentinels=NULL_TEXT))
+    return rows
+
+
 def unanswered_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Store numbers with no good API response, with their last status."""
     _rows, unanswered = stores_from_api(_api_responses(spark, folder))

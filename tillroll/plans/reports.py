@@ -1,7 +1,7 @@
 """Business reports over the cleaned warehouse tables.
 
 Revenue is the sum of product_quantity times product_price_pounds, summed exactly in
-pence and rounded to 2 places halves away from zero. Orders are reduced before they
+pence (a price beyond 18 digits counts as unknown) and rounded to 2 places halves away from zero. Orders are reduced before they
 meet a dimension: by (store, product) for the store reports and per sale time for the
 calendar reports, so a store or product holding a large share of all orders is merged
 by map-side partial aggregation rather than landing whole in one task.
@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.joins import MAX_BROADCAST_ROWS, fits
-
 MONEY = "decimal(20,2)"
 
 # The store code of the chain's web shop.
@@ -40,22 +38,18 @@ def price_lookup(products: DataFrame) -> DataFrame:
     join would; summing the prices here keeps the lookup unique.
     """
     return products.groupBy("product_code").agg(
-        F.sum(F.col("product_price_pounds").cast(MONEY)).alias("_price"),
+        F.sum(F.col("product_price_pounds").try_cast(MONEY)).alias("_price"),
         F.count(F.lit(1)).alias("_copies"))
 
 
-def store_totals(orders: DataFrame, products: DataFrame,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def store_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per store code: orders, units, orders joined to a product and their revenue.
 
     Orders are first reduced to (store, product) totals, then priced.
     """
     pairs = orders.groupBy("store_code", "product_code").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("product_quantity").alias("_units"))
-    prices = price_lookup(products)
-    if fits(prices, max_broadcast_rows):
-        prices = F.broadcast(prices)
-    priced = pairs.join(prices, "product_code", "left")
+    priced = pairs.join(price_lookup(products), "product_code", "left")
     return priced.groupBy("store_code").agg(
         F.sum("_n").alias("orders"),
         F.sum("_units").alias("units"),
@@ -103,12 +97,13 @@ def sales_share_by_store_type(orders: DataFrame, stores: DataFrame, products: Da
 
     The denominator is the revenue of every order joined to its product, whether or
     not its store is known, so the percentages may total less than 100. It is summed
-    over the per-store totals (one row per store code, a small table) before the store
-    join, so the orders are read once.
+    over the per-store totals (one row per store code) before the store join; both uses of
+    those totals share one exchange.
     """
-    totals = store_totals(orders, products).withColumn(
-        "_grand", F.sum("revenue").over(Window.partitionBy()))
-    grid = (totals.join(stores.select("store_code", "store_type"), "store_code")
+    totals = store_totals(orders, products)
+    grand = totals.agg(F.sum("revenue").alias("_grand"))
+    grid = (totals.join(F.broadcast(grand))  # one row
+                  .join(stores.select("store_code", "store_type"), "store_code")
                   .groupBy("store_type")
                   .agg(F.sum("revenue").alias("_revenue"),
                        F.sum("joined_orders").alias("_orders"),
@@ -119,8 +114,7 @@ def sales_share_by_store_type(orders: DataFrame, stores: DataFrame, products: Da
                        _money(share).alias("percentage_total(%)"))
 
 
-def top_customers_by_revenue(orders: DataFrame, products: DataFrame, k: int = 10,
-                              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def top_customers_by_revenue(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The k users with the highest revenue: user_uuid, orders, total_sales.
 
     Orders per user follow a steep power law, so orders are first reduced to
@@ -129,10 +123,7 @@ def top_customers_by_revenue(orders: DataFrame, products: DataFrame, k: int = 10
     """
     pairs = orders.groupBy("user_uuid", "product_code").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("product_quantity").alias("_units"))
-    prices = price_lookup(products)
-    if fits(prices, max_broadcast_rows):
-        prices = F.broadcast(prices)
-    per_user = (pairs.join(prices, "product_code", "left").groupBy("user_uuid")
+    per_user = (pairs.join(price_lookup(products), "product_code", "left").groupBy("user_uuid")
                      .agg(F.sum("_n").cast("long").alias("orders"),
                           _money(F.sum(F.col("_units") * F.col("_price"))).alias("total_sales")))
     return (per_user.orderBy(F.col("total_sales").desc_nulls_last(), F.col("user_uuid"))
@@ -148,9 +139,7 @@ def sales_by_weight_class(orders: DataFrame, products: DataFrame) -> DataFrame:
     per_product = orders.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("product_quantity").alias("_units"))
     catalogue = products.select("product_code", "weight_class",
-                                F.col("product_price_pounds").cast(MONEY).alias("_price"))
-    if fits(catalogue):
-        catalogue = F.broadcast(catalogue)
+                                F.col("product_price_pounds").try_cast(MONEY).alias("_price"))
     joined = per_product.join(catalogue, "product_code")
     return (joined.groupBy("weight_class")
                   .agg(F.sum("_n").cast("long").alias("orders"),
@@ -159,24 +148,15 @@ def sales_by_weight_class(orders: DataFrame, products: DataFrame) -> DataFrame:
                   .orderBy(F.col("total_sales").desc_nulls_last(), "weight_class"))
 
 
-def date_totals(orders: DataFrame, products: DataFrame,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def date_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per date_uuid: orders joined to a product and their revenue.
 
-    With a small catalogue the prices are broadcast into the order scan; otherwise
-    orders are first reduced to (sale time, product) totals and priced by a shuffle join.
+    Adaptive execution broadcasts the prices if their measured size allows it and splits
+    a product that holds many orders otherwise.
     """
-    prices = price_lookup(products)
-    if fits(prices, max_broadcast_rows):
-        priced = orders.join(F.broadcast(prices), "product_code").select(
-            "date_uuid", F.col("_copies").alias("_n"),
-            (F.col("product_quantity") * F.col("_price")).alias("_revenue"))
-    else:
-        pairs = orders.groupBy("date_uuid", "product_code").agg(
-            F.count(F.lit(1)).alias("_count"), F.sum("product_quantity").alias("_units"))
-        priced = pairs.join(prices, "product_code").select(
-            "date_uuid", (F.col("_count") * F.col("_copies")).alias("_n"),
-            (F.col("_units") * F.col("_price")).alias("_revenue"))
+    priced = orders.join(price_lookup(products), "product_code").select(
+        "date_uuid", F.col("_copies").alias("_n"),
+        (F.col("product_quantity") * F.col("_price")).alias("_revenue"))
     return priced.groupBy("date_uuid").agg(F.sum("_n").alias("joined_orders"),
                                            F.sum("_revenue").alias("revenue"))
 
@@ -326,8 +306,11 @@ def sale_gaps(dates: DataFrame) -> DataFrame:
     join is left to adaptive execution, which broadcasts the per-second side from its
     measured size and splits a second that holds many rows.
     """
-    rows = dates.select("year", "date_uuid", "timestamp",
-                        time_of_day_seconds(F.col("timestamp")).alias("_s"))
+    # Copies of a sale time are numbered, so that only one of them is the last of its second.
+    rows = (dates.groupBy("year", "date_uuid", "timestamp").agg(F.count(F.lit(1)).alias("_copies"))
+                 .withColumn("_later", F.explode(F.expr("sequence(0L, _copies - 1)")))
+                 .select("year", "date_uuid", "timestamp", "_later",
+                         time_of_day_seconds(F.col("timestamp")).alias("_s")))
     # Rows without a valid time form a null second; it sorts first and never matches
     # in the join, and leaving it in keeps both sides on one reused exchange.
     seconds = (rows.groupBy("year", "_s")
@@ -335,7 +318,7 @@ def sale_gaps(dates: DataFrame) -> DataFrame:
                    .withColumn("_next", F.lead("_s").over(Window.partitionBy("year").orderBy("_s"))))
     joined = rows.join(seconds, ["year", "_s"], "left")
     gap = (F.when(F.col("_s").isNull(), F.lit(None))
-            .when(F.col("date_uuid") < F.col("_last"), F.lit(0))
+            .when((F.col("date_uuid") < F.col("_last")) | (F.col("_later") > 0), F.lit(0))
             .otherwise(F.col("_next") - F.col("_s")))
     return joined.select("year", "date_uuid", "timestamp", gap.cast("long").alias("gap_seconds"))
 

@@ -4,7 +4,8 @@ FROM (
            CASE
                WHEN phone_number IS NULL THEN NULL
                WHEN country_code = 'GB' THEN regexp_matches(phone_number,
-                   '\A(?:(?:\+44[\t\n\x0B\f\r\x{85}\p{Z}]?\(0\)[\t\n\x0B\f\r\x{85}\p{Z}]?\p{Nd}{2,4}|\(?\p{Nd}{2,5}\)?)[\t\n\x0B\f\r\x{85}\p{Z}]?\p{Nd}{3,4}[\t\n\x0B\f\r\x{85}\p{Z}]?\p{Nd}{3,4}|\p{Nd}{10,11}|\+44[\t\n\x0B\f\r\x{85}\p{Z}]?\p{Nd}{2,5}[\t\n\x0B\f\r\x{85}\p{Z}]?\p{Nd}{3,4}[\t\n\x0B\f\r\x{85}\p{Z}]?\p{Nd}{3,4})\n?\z')
+                   replace(replace('\A(?:#{10,11}|(?:\+44_\(0\)_#{2,4}|\+44_#{2,5}|\(?#{2,5}\)?)(?:_#{3,4}){2})\z',
+                                   '#', '\p{Nd}'), '_', '[\t\n\x0B\f\r\x{85}\p{Z}]?'))
                WHEN country_code = 'DE' THEN regexp_matches(phone_number, '\A[\p{Nd} \-–+/()]{6,}[ .\-–/]?\p{Nd}')
                WHEN country_code = 'US' THEN regexp_matches(phone_number, '\A\(?\p{Nd}{3}\)?-? *\p{Nd}{3}-? *-?\p{Nd}{4}')
                ELSE TRUE

@@ -14,7 +14,7 @@ written again as a new version, which the earlier partial version never disturbs
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from tillroll.plans.constraints import (
 from tillroll.plans.loads import clean_source, landed_sources
 from tillroll.schemas import WAREHOUSE_TABLES, WarehouseTable
 from tillroll.sinks.warehouse import Warehouse, content_fingerprint
+from tillroll.sources.landing import read_landed
 
 REPORT_SCHEMA = ("table_name string, rows long, key_violations long, type_violations long, "
                  "written boolean, fk_violations long")
@@ -65,21 +66,22 @@ def stage(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
     return warehouse.spark.read.parquet(path)
 
 
-def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_id: str
-               ) -> tuple[dict, DataFrame]:
+def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_id: str,
+               clean: Callable[[DataFrame], DataFrame] | None = None) -> tuple[dict, DataFrame]:
     """Clean, check and (when clean) replace one table; returns its report and rows.
 
     A table this run already committed is not redone: its report comes from the
-    commit record and its rows from the committed version.
+    commit record and its rows from the committed version. `clean` stands in for the
+    table's usual cleaning where its rows come from another source.
     """
     done = warehouse.commit_of_run(table.name, run_id)
     if done is not None:
         report = {"table_name": table.name, "rows": done.rows,
                   "key_violations": done.key_violations,
                   "type_violations": done.type_violations, "written": True}
-        return report, warehouse.read(table.name)
+        return report, warehouse.read_version(table.name, done)
 
-    cleaned = stage(warehouse, table.name, clean_source(table, raw))
+    cleaned = stage(warehouse, table.name, clean(raw) if clean else clean_source(table, raw))
     stats = _table_stats(cleaned, table)
     record_violations(warehouse, table, cleaned, run_id)
     rows = conform(cleaned, table)
@@ -139,6 +141,20 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame],
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
 
+def replace_from_source(table: WarehouseTable) -> Callable[..., DataFrame]:
+    """A job that loads one table: clean, check types and keys, and replace it if both pass.
+
+    The job takes (spark, folder, warehouse_root) and returns the cleaned rows either way;
+    what broke a check is in the audit tables beside the table.
+    """
+    def load(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+        _report, rows = load_table(Warehouse.of_session(spark, warehouse_root), table,
+                                   read_landed(spark, folder, table.source), uuid.uuid4().hex)
+        return rows
+    load.__name__ = f"replace_{table.name}"
+    return load
+
+
 def build_warehouse_job(spark: SparkSession, folder: str, warehouse_root: str | None = None,
                         run_id: str | None = None) -> DataFrame:
     """Build the warehouse from the landed sources under `folder`."""

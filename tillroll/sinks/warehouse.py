@@ -68,7 +68,9 @@ class Warehouse:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA)
                     .json(f"{self._table_dir(name)}/_commits/*").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         commits = [Commit(**r.asDict()) for r in rows if r.committed and r.version]
         return sorted(commits, key=lambda c: c.committed)
@@ -85,6 +87,10 @@ class Warehouse:
         commit = self.current(name)
         if commit is None:
             raise LookupError(f"warehouse table {name} has no committed version")
+        return self.read_version(name, commit)
+
+    def read_version(self, name: str, commit: Commit) -> DataFrame:
+        """The content that `commit` published, whatever came later."""
         return self.spark.read.parquet(f"{self._table_dir(name)}/data/{commit.version}")
 
     def commit_of_run(self, name: str, run_id: str) -> Commit | None:
@@ -107,7 +113,10 @@ class Warehouse:
                key_violations: int = 0, type_violations: int = 0,
                fingerprint: str = "") -> Commit:
         """Publish `version` as the current content of `name`."""
-        committed = self.new_version()
+        # Numbered after the newest commit, so a clock that runs behind hides nothing.
+        newest = self.current(name)
+        number = int(newest.committed.split("-")[0]) + 1 if newest else 1
+        committed = f"{number:013d}-{uuid.uuid4().hex[:8]}"
         record = Commit(committed, version, run_id, rows, key_violations, type_violations,
                         fingerprint)
         (self.spark.createDataFrame([tuple(record.__dict__.values())], COMMIT_SCHEMA)

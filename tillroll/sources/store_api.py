@@ -18,8 +18,13 @@ RESPONSE_SCHEMA = "store_number long, status_code int, body string, fetched_at t
 
 
 def _is_object(body) -> F.Column:
-    """True when the body parses as a JSON object (arrays, scalars, bad JSON: false)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole body is one JSON object (arrays, scalars, bad JSON: false).
+
+    In brackets, so that text after the object is part of the check.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT")
+                      & F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def good_response(responses: DataFrame, require_store_code: bool = False) -> F.Column:
