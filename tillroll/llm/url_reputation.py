@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import staged
+
 # (verdict, host and path): a rule fits the host, its subdomains and paths below its path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
          ("allow", "org/fr/"))
@@ -47,8 +49,9 @@ def _shrink(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
         F.expr("sum(n)").alias("rows"), F.expr("avg(mean * (1 - mean))").alias("noise"))
     strength = spread.select(F.expr("greatest(1, least(1000, coalesce(noise * rows / "
                                     "greatest(excess, 1e-9), 1000)))").alias("strength"))
-    return joined.join(F.broadcast(strength)).withColumns({  # one row
+    shrunk = joined.join(F.broadcast(strength)).withColumns({  # one row
         "a": F.expr("strength * mean + bad"), "b": F.expr("strength * (1 - mean) + n - bad")})
+    return staged(shrunk, "reputation")  # every level is read several times
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
@@ -58,8 +61,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     a and b of a beta distribution, plus one row per domain, suffix and for everything,
     under the keys "*.domain", "*.suffix" and "*", for hosts without labels.
     """
-    counts = outcomes.groupBy("host", "domain", "suffix").agg(
-        F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    counts = staged(outcomes.groupBy("host", "domain", "suffix").agg(
+        F.count("*").alias("n"), F.sum("bad").alias("bad")), "host-outcomes")
     domains = counts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     everything = suffixes.agg(F.expr("coalesce(sum(bad), 0) + 1").alias("a"),
@@ -87,9 +90,9 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, st
     """
     added = ("host", "path", "rule", "verdict")
     parts = with_url_parts(pages.drop(*added, "domain", "suffix"))
-    judged = host_reputation(with_url_parts(outcomes.where("bad is not null"))).withColumn(
-        "bad_host", F.expr(f"a / (a + b) - {errors} * sqrt(a * b / (pow(a + b, 2) * (a + b + 1))) "
-                           f"> {most_bad}"))
+    judged = staged(host_reputation(with_url_parts(outcomes.where("bad is not null"))).select(
+        "host", F.expr(f"a / (a + b) - {errors} * sqrt(a * b / (pow(a + b, 2) * (a + b + 1))) "
+                       f"> {most_bad}").alias("bad_host")), "judged-hosts")
     # Verdicts per distinct host first, so that a host with very many pages is looked up once.
     hosts = parts.select("host", "domain", "suffix").distinct()
     for level, key in enumerate(("host", "concat('*.', domain)", "concat('*.', suffix)", "'*'")):
