@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -15,7 +16,8 @@ from tillroll.sources.jdbc import list_tables, read_table
 from tillroll.sources.json_table import read_json_table
 from tillroll.sources.object_store import object_path, parse_object_url, read_object
 from tillroll.sources.store_api import (
-    fetch_store_responses, latest_store_rows, parse_store_responses, store_count_from)
+    fetch_store_responses, from_recordings, land_store_responses, latest_store_rows, over_http,
+    parse_store_responses, store_count_from)
 
 
 def write(path, text):
@@ -104,8 +106,8 @@ def pipe_extractor():
     def extract(content):
         for page, block in enumerate(content.decode().split("\f"), start=1):
             lines = block.strip().split("\n")
-            yield page, pd.DataFrame([line.split("|") for line in lines[1:]],
-                                     columns=lines[0].split("|"))
+            names = lines[0].split("|")
+            yield page, [dict(zip(names, line.split("|"))) for line in lines[1:]]
     return extract
 
 
@@ -162,34 +164,58 @@ def test_fetch_spreads_requests_over_tasks(spark):
         return (200, body(number, f"ST-{number}")) if number % 3 else (500, None)
 
     got = fetch_store_responses(spark, 9, "https://api.example/stores/", {"x-api-key": "k"},
-                                partitions=3, fetch=fake_fetch)
+                                partitions=3, send=over_http(fetch=fake_fetch))
     rows = sorted((r.store_number, r.status_code) for r in got.collect())
     assert rows == [(i, 500 if i % 3 == 0 else 200) for i in range(9)]
-    assert store_count_from('{"number_stores": 451}') == 451
+    assert store_count_from('{"number_of_stores": 12}') == 12
     assert store_count_from("{}") == 451
 
 
+COUNT_URL, BASE_URL = "https://api.example/count", "https://api.example/stores"
+
+
 def test_landing_fetches_once_per_run(spark, scratch_dir):
     from tillroll.sinks.warehouse import Warehouse
-    from tillroll.sources.store_api import land_store_responses
 
     def fake_fetch(url, headers, timeout):
+        if url == COUNT_URL:
+            return 200, '{"number_of_stores": 5}'
         number = int(url.rsplit("/", 1)[1])
-        return 200, body(number, f"ST-{number}")
+        return (503, "busy") if number == 3 else (200, body(number, f"ST-{number}"))
 
     def failing_fetch(url, headers, timeout):
         raise AssertionError("fetched again")
 
     wh = Warehouse(spark, scratch_dir)
-    first = land_store_responses(spark, wh, 5, "https://api.example/stores", "run-1",
-                                 partitions=2, fetch=fake_fetch)
-    version = wh.current("store_api_responses").version
-    again = land_store_responses(spark, wh, 5, "https://api.example/stores", "run-1",
-                                 partitions=2, fetch=failing_fetch)
+    first = land_store_responses(wh, "run-1", COUNT_URL, BASE_URL, partitions=2,
+                                 send=over_http(fetch=fake_fetch))
+    again = land_store_responses(wh, "run-1", COUNT_URL, BASE_URL, partitions=2,
+                                 send=over_http(fetch=failing_fetch))
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
-    assert wh.current("store_api_responses").version == version
+    assert len(wh.commits("store_api_responses")) == 1
+    assert [tuple(r) for r in wh.read("store_api_responses__failed").collect()] == [(3, 503)]
     rows, unanswered = latest_store_rows(again)
-    assert rows.count() == 5 and unanswered.count() == 0
+    assert rows.count() == 4 and unanswered.count() == 1
+
+
+def test_recorded_exchanges_answer_by_url_and_headers(spark, scratch_dir):
+    from tillroll.sinks.warehouse import Warehouse
+    # Made-up exchanges; the key is invented.
+    key = '{"x-api-key":"made-up",  "accept": "json"}'
+    recordings = spark.createDataFrame([
+        (COUNT_URL, key, 200, '{"number_of_stores": 4}'), (COUNT_URL, "{}", 403, "no key"),
+        (f"{BASE_URL}/0", key, 200, body(0, "ST-0")), (f"{BASE_URL}/1", "{}", 200, "other headers"),
+        (f"{BASE_URL}/2", key, 200, '{"index": 2,'), (f"{BASE_URL}/4", key, 200, "past the count"),
+    ], "url string, request_headers string, status_code int, body string")
+    send = from_recordings(recordings)
+    wh = Warehouse(spark, scratch_dir)
+    landed = land_store_responses(wh, "r", COUNT_URL, BASE_URL,
+                                  {"accept": "json", "x-api-key": "made-up"}, send=send)
+    assert sorted((r.store_number, r.status_code, r.body) for r in landed.collect()) == [
+        (0, 200, body(0, "ST-0")), (1, 404, ""), (2, 200, '{"index": 2,'), (3, 404, "")]
+    assert all(r.fetched_at for r in landed.collect())
+    with pytest.raises(RuntimeError, match="403"):
+        land_store_responses(wh, "without-key", COUNT_URL, BASE_URL, send=send)
 
 
 def test_users_and_orders_load_from_the_database(spark, medium_folder):
@@ -222,3 +248,54 @@ def test_cards_load_from_documents(spark, scratch_dir):
           "5000222|02/31|Mastercard|2021/03/04")
     got = load_cards_from_documents(spark, f"{scratch_dir}/cards/*.txt", pipe_extractor())
     assert sorted(r.card_number for r in got.collect()) == ["4000111", "5000222"]
+
+
+def made_up_pdf(*pages):
+    """A PDF file of pages, each a list of tables given as (left, top, rows of cell texts)."""
+    out = [b"%PDF-1.4\n"]
+    for tables in pages:
+        draw = ["BT /F1 8 Tf 40 810 Td (A title outside all tables) Tj ET"]
+        for left, top, rows in tables:
+            for i, row in enumerate(rows):
+                for j, text in enumerate(row):
+                    x, y = left + 100 * j, top - 14 * i
+                    draw.append(f"{x} {y} 100 14 re S")
+                    if text:
+                        text = re.sub(r"([()\\\\])", r"\\\1", text)
+                        draw.append(f"BT /F1 8 Tf {x + 3} {y + 4} Td ({text}) Tj ET")
+        content = "\n".join(draw).encode("latin-1")
+        out.append(b"<< /Length %d >>\nstream\n%s\nendstream\n" % (len(content), content))
+    return b"".join(out)
+
+
+def test_ruled_cells_of_pdf_pages_become_tables():
+    from tillroll.sources.documents import ruled_tables
+    pdf = made_up_pdf(
+        [(40, 700, [("a", "b"), ("1", "x (y) \\ 10 10 5 5 re S"), ("", "endstream")]),
+         (40, 630, [("b", "a"), ("2", "é")])],
+        [(40, 700, [("a", "c"), ("a", "c")]), (300, 700, [("a",), ("side",)])], [])
+    assert list(ruled_tables(pdf)) == [
+        (1, [{"a": "1", "b": "x (y) \\ 10 10 5 5 re S"}, {"a": None, "b": "endstream"}]),
+        (1, [{"b": "2", "a": "é"}]),
+        (2, [{"a": "a", "c": "c"}]), (2, [{"a": "side"}])]
+    assert list(ruled_tables(b"<html>503</html>")) == [] and list(ruled_tables(b"")) == []
+
+
+def test_cards_from_statements_replace_their_table_and_list_other_files(spark, scratch_dir):
+    from tillroll.plans import jobs
+    from tillroll.sinks.warehouse import Warehouse
+    # Made-up card numbers; the second table has its columns in another order.
+    names = ("card_number", "expiry_date", "card_provider", "date_payment_confirmed")
+    pdf = made_up_pdf([(40, 700, [names, ("??4000111", "01/30", "VISA", "2020-01-02"), names]),
+                       (40, 600, [names[::-1], ("2021/03/04", "Maestro", "02/31", "5000222")])])
+    spark.createDataFrame([(1, "a.pdf", bytearray(pdf)), (2, "b.pdf", bytearray(b"<html>")),
+                           (3, "c.pdf", bytearray(pdf))],
+                          "document_id long, file_name string, content binary").write.parquet(
+        f"{scratch_dir}/card_documents.parquet")
+    rows = jobs.replace_cards_from_documents(spark, scratch_dir, f"{scratch_dir}/wh")
+    assert sorted((r.card_number, r.expiry_date, str(r.date_payment_confirmed))
+                  for r in rows.collect()) == [("4000111", "01/30", "2020-01-02"),
+                                               ("5000222", "02/31", "2021-03-04")]
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    assert wh.read("dim_card_details").count() == 2
+    assert [tuple(r) for r in wh.read("dim_card_details__skipped_documents").collect()] == [(2, "b.pdf")]

@@ -26,11 +26,12 @@ from tillroll.functions.products import (
 from tillroll.functions.text import first_integer, strip_leading_marks
 from tillroll.operators import cleaners
 from tillroll.operators.rows import distinct_rows, drop_incomplete, null_sentinels
-from tillroll.plans import constraints, loads, quality, reports, warehouse
+from tillroll.plans import constraints, customers, loads, quality, reports, warehouse
 from tillroll.schemas import WAREHOUSE_TABLES
 from tillroll.sinks.csv_reports import write_report_csv
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import store_api
+from tillroll.sources.documents import PDF_SIGNATURE, stack_document_tables
 from tillroll.sources.landing import read_landed
 
 
@@ -341,6 +342,16 @@ def sale_cadence(spark: SparkSession, folder: str,
     return reports.sale_cadence(load_date_times(spark, folder), excluded_years, k)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year of first purchase, how many customers buy again in each later year."""
+    return customers.customer_retention(load_orders(spark, folder), load_date_times(spark, folder))
+
+
+def customers_also_bought(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For each product, the k other products that most of its customers also bought."""
+    return customers.customers_also_bought(load_orders(spark, folder), k)
+
+
 # --- quality ----------------------------------------------------------------------------
 
 def cleaning_yield(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,6 +422,34 @@ def store_source_differences(spark: SparkSession, folder: str) -> DataFrame:
                                             load_stores_from_api(spark, folder))
 
 
+# --- card statements --------------------------------------------------------------------
+
+def _card_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landed(spark, folder, "card_documents").withColumnRenamed("file_name", "path")
+
+
+def card_document_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table row of the PDF card statements, stacked by column name."""
+    return stack_document_tables(_card_documents(spark, folder))
+
+
+def replace_cards_from_documents(spark: SparkSession, folder: str,
+                                 warehouse_root: str | None = None) -> DataFrame:
+    """Card rows from the PDF statements, with dim_card_details replaced where its checks pass.
+
+    Files that are not PDF documents are listed in `dim_card_details__skipped_documents`.
+    """
+    store = Warehouse.of_session(spark, warehouse_root)
+    documents = _card_documents(spark, folder)
+    is_pdf = F.startswith("content", F.lit(PDF_SIGNATURE))
+    store.replace("dim_card_details__skipped_documents",
+                  documents.where(~is_pdf).select("document_id", F.col("path").alias("file_name")),
+                  label=None)
+    cards = stack_document_tables(documents.where(is_pdf), columns=loads.CARD_COLUMNS)
+    _report, rows = warehouse.load_table(store, loads.DIM_CARD_DETAILS, cards, uuid.uuid4().hex)
+    return rows
+
+
 # --- warehouse ----------------------------------------------------------------------------
 
 def sink_replace_table(spark: SparkSession, folder: str, warehouse_root: str | None = None,

@@ -29,6 +29,7 @@ from tillroll.schemas import (
     WAREHOUSE_TABLES,
     WarehouseTable,
 )
+from tillroll.sources.documents import Extractor, read_document_tables, ruled_tables
 from tillroll.sources.landing import read_landed
 
 CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -108,13 +109,10 @@ def load_from_database(spark: SparkSession, table: WarehouseTable, url: str, nam
     return load_rows(table, raw)
 
 
-def load_cards_from_documents(spark: SparkSession, path: str, extractor=None) -> DataFrame:
-    """dim_card_details rows from the card tables of the documents matching `path`.
+CARD_COLUMNS = ["card_number", "expiry_date", "card_provider", "date_payment_confirmed"]
 
-    The documents' tables are stacked by column name (see
-    `tillroll.sources.documents`); `extractor` defaults to the PDF extractor.
-    """
-    from tillroll.sources.documents import pdf_tables, read_document_tables
 
-    raw = read_document_tables(spark, path, extractor or pdf_tables)
-    return load_rows(DIM_CARD_DETAILS, raw)
+def load_cards_from_documents(spark: SparkSession, path: str, extractor: Extractor = ruled_tables
+                              ) -> DataFrame:
+    """dim_card_details rows from the card tables of the document files matching `path`."""
+    return load_rows(DIM_CARD_DETAILS, read_document_tables(spark, path, extractor, CARD_COLUMNS))

@@ -28,6 +28,7 @@ from tillroll.plans.constraints import (
 )
 from tillroll.plans.loads import clean_source, landed_sources
 from tillroll.schemas import WAREHOUSE_TABLES, WarehouseTable
+from tillroll.session import scratch_path
 from tillroll.sinks.warehouse import Warehouse, content_fingerprint
 from tillroll.sources.landing import read_landed
 
@@ -54,16 +55,18 @@ def _table_stats(cleaned: DataFrame, table: WarehouseTable) -> dict:
 
 
 def stage(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
-    """`df` materialised once on shared storage, with its lineage cut.
+    """`df` written once to shared storage and read back, with its lineage cut.
 
-    A reliable checkpoint when the session names spark.checkpoint.dir; otherwise a
-    table written under the warehouse's own `_staging` folder, which is shared too.
+    Below spark.checkpoint.dir where the session names it; otherwise in the warehouse's own
+    `_staging` folder, which is shared too. Later passes read only the columns they need.
     """
-    if warehouse.spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = f"{warehouse.root}/_staging/{name}-{Warehouse.new_version()}"
+    spark = warehouse.spark
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        path = scratch_path(spark, name)
+    else:
+        path = f"{warehouse.root}/_staging/{name}-{Warehouse.new_version()}"
     df.write.parquet(path)
-    return warehouse.spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_id: str,

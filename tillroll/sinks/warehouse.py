@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -103,10 +104,10 @@ class Warehouse:
     def new_version() -> str:
         return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
-    def write_version(self, name: str, df: DataFrame) -> str:
+    def write_version(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write `df` as a new, not yet committed data version; returns the version."""
         version = self.new_version()
-        df.write.parquet(f"{self._table_dir(name)}/data/{version}")
+        df.write.partitionBy(*partition_by).parquet(f"{self._table_dir(name)}/data/{version}")
         return version
 
     def commit(self, name: str, version: str, run_id: str = "", rows: int = 0,
@@ -124,7 +125,7 @@ class Warehouse:
         return record
 
     def replace(self, name: str, df: DataFrame, key: str | None = None, run_id: str = "",
-                label: str | None = "index") -> Commit:
+                label: str | None = "index", partition_by: Sequence[str] = ()) -> Commit:
         """Replace `name` with the rows of `df`, without the row-label column `label`.
 
         With `key`, a null or repeated key raises KeyViolation and the table keeps its
@@ -135,7 +136,7 @@ class Warehouse:
             raise TypeError(f"expected a DataFrame, got {type(df).__name__}")
         if label and label in df.columns:
             df = df.drop(label)
-        version = self.write_version(name, df)
+        version = self.write_version(name, df, partition_by)
         written = self.spark.read.parquet(f"{self._table_dir(name)}/data/{version}")
         key_violations = 0
         if key is not None:
@@ -146,7 +147,6 @@ class Warehouse:
         return self.commit(name, version, run_id, stats["rows"], key_violations, 0,
                            stats["hash"])
 
-
     def replace_if_changed(self, name: str, df: DataFrame, run_id: str = "") -> Commit:
         """Replace `name` with `df` unless its current content is already the same.
 

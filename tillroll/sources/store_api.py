@@ -10,12 +10,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sinks.warehouse import Warehouse
+
 # Text fields of one store record in a response body; `index` is a number.
 STORE_TEXT_FIELDS = ("address", "longitude", "lat", "locality", "store_code", "staff_numbers",
                      "opening_date", "store_type", "latitude", "country_code", "continent")
 STORE_RECORD = "struct<index:bigint," + ",".join(f"{f}:string" for f in STORE_TEXT_FIELDS) + ">"
 RESPONSE_SCHEMA = "store_number long, status_code int, body string, fetched_at timestamp"
 
+# (url, headers, timeout) -> (status, body)
+Fetch = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
+# (requests with store_number and url, headers) -> responses
+Send = Callable[[DataFrame, Mapping[str, str]], DataFrame]
+
 
 def _is_object(body) -> F.Column:
     """True when the whole body is one JSON object (arrays, scalars, bad JSON: false).
@@ -71,33 +78,61 @@ def latest_store_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, unanswered
 
 
+def over_http(timeout: float = 10.0, fetch: Fetch | None = None) -> Send:
+    """Send each request from the task that holds it.
+
+    `fetch(url, headers, timeout) -> (status, body)` defaults to urllib.
+    """
+    get = fetch or _http_get
+
+    def send(requests: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+        sent = dict(headers)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                out = []
+                for number, url in zip(batch["store_number"], batch["url"], strict=True):
+                    status, body = get(url, sent, timeout)
+                    out.append((number, int(status), body, pd.Timestamp.now(tz="UTC")))
+                yield pd.DataFrame(out, columns=["store_number", "status_code", "body", "fetched_at"])
+
+        return requests.mapInPandas(run, RESPONSE_SCHEMA)
+    return send
+
+
+def from_recordings(recordings: DataFrame) -> Send:
+    """Answer from recorded exchanges (url, request_headers, status_code, body).
+
+    For trial runs without the endpoint. Headers are compared as JSON objects; a request that
+    was not recorded gets status 404 and an empty body.
+    """
+    def entries(headers) -> F.Column:
+        return F.array_sort(F.map_entries(F.from_json(headers, "map<string,string>")))
+
+    def send(requests: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+        sent = entries(F.lit(json.dumps(dict(headers))))
+        answers = recordings.where(entries(F.col("request_headers")) == sent).select(
+            "url", "status_code", "body")
+        return requests.join(answers, "url", "left").select(
+            "store_number", F.coalesce("status_code", F.lit(404)).cast("int").alias("status_code"),
+            F.when(F.col("status_code").isNull(), "").otherwise(F.col("body")).alias("body"),
+            F.current_timestamp().alias("fetched_at"))
+    return send
+
+
 def fetch_store_responses(spark: SparkSession, store_count: int, base_url: str,
                           headers: Mapping[str, str] | None = None, partitions: int = 8,
-                          timeout: float = 10.0,
-                          fetch: Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
-                          | None = None) -> DataFrame:
+                          send: Send | None = None) -> DataFrame:
     """Fetch base_url/0 .. base_url/(store_count - 1), one request per store, in parallel.
 
     Requests are spread over `partitions` tasks, which bounds the concurrency against
-    the endpoint. Land the result once (for example with `Warehouse.replace`) and clean
-    from the landed table: re-running a plan built on this DataFrame fetches again.
-    `fetch(url, headers, timeout) -> (status, body)` may be injected; the default uses
-    urllib.
+    the endpoint. Re-running a plan built on this DataFrame fetches again, so land the
+    result once, as `land_store_responses` does.
     """
-    fetch = fetch or _http_get
-    hdrs = dict(headers or {})
-    base = base_url.rstrip("/")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for number in batch["id"]:
-                status, body = fetch(f"{base}/{int(number)}", hdrs, timeout)
-                out.append((int(number), int(status), body, pd.Timestamp.now(tz="UTC")))
-            yield pd.DataFrame(out, columns=["store_number", "status_code", "body", "fetched_at"])
-
-    ids = spark.range(0, store_count, numPartitions=partitions)
-    return ids.mapInPandas(run, RESPONSE_SCHEMA)
+    url = F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("id").cast("string"))
+    requests = spark.range(0, store_count, numPartitions=partitions).select(
+        F.col("id").alias("store_number"), url.alias("url"))
+    return (send or over_http())(requests, headers or {})
 
 
 def _http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str | None]:
@@ -114,24 +149,37 @@ def _http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int
         return 0, json.dumps({"error": str(err)})
 
 
-def store_count_from(body: str, key: str = "number_stores", default: int = 451) -> int:
+def store_count_from(body: str, key: str = "number_of_stores", default: int = 451) -> int:
     """The store count from the count endpoint's JSON body; `default` if the key is absent."""
     return int(json.loads(body).get(key, default))
 
 
-def land_store_responses(spark: SparkSession, warehouse, store_count: int, base_url: str,
-                         run_id: str, headers: Mapping[str, str] | None = None,
+def fetch_store_count(spark: SparkSession, count_url: str, headers: Mapping[str, str] | None = None,
+                      send: Send | None = None) -> int:
+    """How many stores the endpoint reports; any status but 200 is an error."""
+    request = spark.createDataFrame([(None, count_url)], "store_number long, url string")
+    answer = (send or over_http())(request, headers or {}).first()
+    if answer.status_code != 200:
+        raise RuntimeError(f"{count_url} answered with status {answer.status_code}")
+    return store_count_from(answer.body)
+
+
+def land_store_responses(warehouse: Warehouse, run_id: str, count_url: str, base_url: str,
+                         headers: Mapping[str, str] | None = None,
                          table: str = "store_api_responses", partitions: int = 8,
-                         fetch: Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
-                         | None = None) -> DataFrame:
+                         send: Send | None = None) -> DataFrame:
     """Fetch every store once per run and land the responses as a warehouse table.
 
-    A run that already landed its responses returns them without fetching again, so
-    cleaning, retries of failed tasks downstream and re-runs all read the same landed
-    rows. `warehouse` is a `tillroll.sinks.warehouse.Warehouse`.
+    A run that already landed its responses returns them and sends no request, so cleaning,
+    retries of failed tasks downstream and re-runs all read the same landed rows. The store
+    numbers that failed are in `<table>__failed`, with their status.
     """
     if warehouse.commit_of_run(table, run_id) is None:
-        fetched = fetch_store_responses(spark, store_count, base_url, headers, partitions,
-                                        fetch=fetch)
+        count = fetch_store_count(warehouse.spark, count_url, headers, send)
+        fetched = fetch_store_responses(warehouse.spark, count, base_url, headers, partitions, send)
         warehouse.replace(table, fetched, run_id=run_id, label=None)
-    return warehouse.read(table)
+    landed = warehouse.read_version(table, warehouse.commit_of_run(table, run_id))
+    if warehouse.commit_of_run(f"{table}__failed", run_id) is None:
+        failed = landed.where(~good_response(landed)).select("store_number", "status_code")
+        warehouse.replace(f"{table}__failed", failed, run_id=run_id, label=None)
+    return landed
