@@ -80,3 +80,28 @@ def test_later_copies_of_a_passage_are_cut_out(spark):
     for span in reversed(got[2].removed):
         data = data[:span.start] + data[span.end:]
     assert data.decode() == cut
+
+
+def test_passages_inside_lines_go_whole(spark):
+    """51 random words made up for the test, copied between other words of a line."""
+    rng = random.Random(4)
+
+    def text(n, sentence):
+        words = ["".join(rng.choices("klmnop", k=6)) for _ in range(n)]
+        return " ".join(w + "." * (i % sentence == sentence - 1) for i, w in enumerate(words))
+    rows, expected, passages = [], {}, {}
+    for i in range(80):
+        sentence = 17 if i % 2 else 1000
+        passage = passages[i] = text(51, sentence)
+        for doc in (i, 100 + i):
+            before, after = text(34, sentence), text(34, sentence)
+            rows.append((doc, f"{before} {passage} {after}"))
+            expected[doc] = rows[-1][1] if doc == i else f"{before}  {after}"
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = {r.doc_id: r.text for r in drop_repeated_passages(docs, percent=100).collect()}
+    assert exact == expected
+    # Near copies may take a few words around a passage along, but leave nothing of it.
+    cut = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    for i, passage in passages.items():
+        assert cut[i] == expected[i]
+        assert not set(passage.split()) & set(cut[100 + i].split()) - set(expected[100 + i].split())

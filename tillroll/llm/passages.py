@@ -1,9 +1,12 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into paragraphs: at line breaks, and inside lines after sentences chosen by
-their own last words, so that a passage copied into the middle of another line is cut in
-the same places. Paragraphs meet in MinHash buckets, are confirmed by exact Jaccard
-similarity and clustered; later copies go where they form a long enough run.
+Exact copies are found by runs of words of one length, which may begin and end anywhere in a
+line. The runs looked up are chosen by their own words, so both copies of a passage choose
+the same ones; from there a copy reaches as far as its words equal those of the first.
+
+Near copies are found by paragraphs: texts cut at line breaks, and inside lines after
+sentences chosen by their own last words. Paragraphs meet in MinHash buckets, are confirmed
+by exact Jaccard similarity and clustered. Later copies go where they are long enough.
 """
 
 from __future__ import annotations
@@ -26,41 +29,88 @@ BANDING = Banding(bands=4, rows=2, seed=23)
 SHINGLE = 5
 # Paragraphs with fewer shingles can only reach a similarity of 0.8 by being equal.
 LEAST_SHINGLES = 4
+# Of this many neighbouring runs of words at least one is looked up.
+WINDOW = 16
 FILTER_BITS = 26  # the filter of repeated keys has 2**26 bits, 8 MB, at every input size
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
 @dataclass
-class Paragraphs:
-    """Paragraphs of several texts: word range, text, byte range in it, hash of the words."""
+class Words:
+    """Words of several texts: hash, text and byte range in it.
 
-    words: np.ndarray
-    bounds: np.ndarray
+    `sentence` and `paragraph` tell whether one ends with the word.
+    """
+
+    hashes: np.ndarray
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    sentence: np.ndarray
+    paragraph: np.ndarray
+
+
+@dataclass
+class Paragraphs:
+    """Paragraphs of several texts: word range and hash of the words."""
+
+    words: np.ndarray
+    bounds: np.ndarray
     whole: np.ndarray
 
 
-def cut_paragraphs(texts: list[bytes | None]) -> Paragraphs:
+def read_words(texts: list[bytes | None]) -> Words:
     data = b"\n".join(t or b"" for t in texts)
     raw = np.frombuffer(data, np.uint8)
     words, starts, ends = hash_words(data)
     sizes = np.cumsum([0] + [len(t or b"") + 1 for t in texts])
-    if not len(words):
-        none = np.zeros(0, np.int64)
-        return Paragraphs(words, np.zeros(1, np.int64), none, none, none, none.view(np.uint64))
+    text = np.searchsorted(sizes, starts, "right") - 1
     lines = np.concatenate(([0], np.cumsum(raw == 10)))
-    cut = np.ones(len(words), bool)  # whether a paragraph ends with this word
-    cut[:-1] = lines[starts[1:]] > lines[ends[:-1]]
-    context = mix(words + np.concatenate(([0], words[:-1])).astype(np.uint64) * np.uint64(3))
-    cut |= _ENDS[raw[ends - 1]] & (context % np.uint64(2) == 0)
-    cut |= context % np.uint64(128) == 0  # for text without sentence ends
-    bounds = np.concatenate(([0], np.flatnonzero(cut) + 1))
-    first, last = starts[bounds[:-1]], ends[bounds[1:] - 1]
-    text = np.searchsorted(sizes, first, "right") - 1
-    return Paragraphs(words, bounds, text, first - sizes[text], last - sizes[text],
-                      range_hashes(words, bounds[:-1], bounds[1:]))
+    line = np.ones(len(words), bool)  # whether a line ends with this word
+    line[:-1] = lines[starts[1:]] > lines[ends[:-1]]
+    sentence = _ENDS[raw[ends - 1]]
+    context = mix(words + np.concatenate(([0], words))[:-1].astype(np.uint64) * np.uint64(3))
+    chosen = sentence & (context % np.uint64(2) == 0)
+    chosen |= context % np.uint64(128) == 0  # for text without sentence ends
+    return Words(words, text, starts - sizes[text], ends - sizes[text], line | sentence, line | chosen)
+
+
+def cut_paragraphs(words: Words) -> Paragraphs:
+    bounds = np.concatenate(([0], np.flatnonzero(words.paragraph) + 1))
+    return Paragraphs(words.hashes, bounds, range_hashes(words.hashes, bounds[:-1], bounds[1:]))
+
+
+def choose_runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the runs of `size` words that are looked up.
+
+    These are the runs that begin a sentence, and those with the least hash among some
+    WINDOW neighbours in their text. A copied passage of size + WINDOW - 1 words or more
+    therefore always holds one that its other copies choose too.
+    """
+    n = len(words.hashes) - size + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    at = np.arange(n)
+    hashes = range_hashes(words.hashes, at, at + size)
+    chosen = np.concatenate(([True], words.sentence[:n - 1]))
+    if n >= WINDOW:
+        windows = np.lib.stride_tricks.sliding_window_view
+        least = windows(hashes, WINDOW).min(axis=1)
+        least[words.text[:len(least)] != words.text[size + WINDOW - 2:]] = 0  # crosses texts
+        edge = np.zeros(WINDOW - 1, np.uint64)
+        chosen |= windows(np.concatenate((edge, least, edge)), WINDOW).max(axis=1) == hashes
+    at = np.flatnonzero(chosen & (words.text[:n] == words.text[size - 1:]))
+    return at, ~hashes[at]  # apart from the hashes of paragraphs
+
+
+def _around(words: Words, first: np.ndarray, size: int) -> np.ndarray:
+    """Short hashes of the words before (backwards) and after each run; 0 outside its text."""
+    steps = np.arange(WINDOW)
+    at = first[:, None] + np.concatenate((-1 - steps, size + steps))
+    inside = (at >= 0) & (at < len(words.text))
+    at[~inside] = 0
+    inside &= words.text[at] == words.text[first][:, None]
+    return np.where(inside, words.hashes[at].astype(np.uint32), np.uint32(0))
 
 
 def _shingles(p: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
@@ -81,15 +131,19 @@ def _band_keys(p: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return own, keys, shingles, np.concatenate(([0], ends))
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, value) rows; a key that meets two values belongs to paragraphs with a partner."""
+def _keys(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """(key, value) rows; a key that meets two values belongs to passages with a partner."""
     for batch in batches:
         for part in byte_slices(batch, "text"):
-            p = cut_paragraphs(part.column("text").to_pylist())
-            ids = part.column("doc_id").to_numpy().astype(np.uint64)
+            words = read_words(part.column("text").to_pylist())
+            p = cut_paragraphs(words)
             own, bands, *_ = _band_keys(p)
-            place = mix(ids[p.text] * np.uint64(0x9E3779B97F4A7C15) + p.start.astype(np.uint64))
-            keys = np.concatenate((p.whole.view(np.int64), bands.ravel()))
+            runs, hashes = choose_runs(words, least_words)
+            first = np.concatenate((p.bounds[:-1], runs))
+            ids = part.column("doc_id").to_numpy().astype(np.uint64)
+            place = mix(ids[words.text[first]] * np.uint64(0x9E3779B97F4A7C15)
+                        + words.start[first].astype(np.uint64))
+            keys = np.concatenate((p.whole.view(np.int64), hashes.view(np.int64), bands.ravel()))
             values = np.concatenate((place, np.repeat(p.whole[own], BANDING.bands))).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values)], names=["key", "value"])
 
@@ -109,25 +163,28 @@ def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
 
 
-def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Paragraphs with an earlier copy in another place: doc_id and start byte.
+def repeated_pieces(docs: DataFrame, least_words: int = 20, percent: int = 80) -> DataFrame:
+    """Runs of words and paragraphs with an earlier copy in another place.
 
-    Paragraphs are copies if their words are equal or their sets of 5-word shingles overlap
-    by `percent` or more, directly or through others; the copy with the least (doc_id,
-    start) is the first and is not returned.
+    Returns doc_id, start byte, number of words, and for runs the words around the first
+    copy as short hashes. Runs of `least_words` words are copies if their words are equal,
+    paragraphs also if their sets of 5-word shingles overlap by `percent` or more, directly
+    or through others; the copy with the least (doc_id, start) is the first and is not
+    returned.
 
-    Only hashes of all paragraphs are shuffled. A fixed-size filter of the keys that
-    occurred twice then tells a second pass over the texts which paragraphs to send in full.
+    Only hashes of all pieces are shuffled. A fixed-size filter of the keys that occurred
+    twice then tells a second pass over the texts which pieces to send in full.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    met = texts.mapInArrow(_keys, "key long, value long").groupBy("key").agg(
+    met = texts.mapInArrow(lambda b: _keys(b, least_words), "key long, value long").groupBy("key").agg(
         F.min("value").alias("low"), F.max("value").alias("high")).where("low != high")
     twice = docs.sparkSession.sparkContext.broadcast(_key_filter(met))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                p = cut_paragraphs(part.column("text").to_pylist())
+                words = read_words(part.column("text").to_pylist())
+                p = cut_paragraphs(words)
                 own, bands, shingles, at = _band_keys(p)
                 banded = np.zeros(len(p.whole), bool)
                 keys = [None] * len(p.whole)
@@ -136,42 +193,90 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
                     keys[own[i]] = bands[i][hits[i]]
                     banded[own[i]] = True
                 rows = np.flatnonzero(_in_filter(twice.value, p.whole.view(np.int64)) | banded)
+                runs, hashes = choose_runs(words, least_words)
+                met_runs = _in_filter(twice.value, hashes.view(np.int64))
+                runs, hashes = runs[met_runs], hashes[met_runs]
+                first = np.concatenate((p.bounds[rows], runs))
+                size = np.concatenate((np.diff(p.bounds)[rows], np.full(len(runs), least_words)))
                 ids = part.column("doc_id").to_numpy()
+                none = [None] * len(runs)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[p.text[rows]]), pa.array(p.start[rows]), pa.array(p.whole[rows].view(np.int64)),
-                     pa.array([keys[r] for r in rows], pa.list_(pa.int64())),
+                    [pa.array(ids[words.text[first]]), pa.array(words.start[first]), pa.array(size.astype(np.int32)),
+                     pa.array(np.concatenate((p.whole[rows], hashes)).view(np.int64)),
+                     pa.array([keys[r] for r in rows] + none, pa.list_(pa.int64())),
                      pa.array([np.unique(shingles[at[r]:at[r + 1]]).tobytes() if banded[r] else None
-                               for r in rows], pa.binary())],
-                    names=["doc_id", "start", "id", "keys", "payload"])
+                               for r in rows] + none, pa.binary()),
+                     pa.array([None] * len(rows) + [a.tobytes() for a in _around(words, runs, least_words)],
+                              pa.binary())],
+                    names=["doc_id", "start", "words", "id", "keys", "payload", "around"])
 
     sent = staged(texts.mapInArrow(
-        send, "doc_id long, start long, id long, keys array<long>, payload binary"), "paragraphs")
+        send, "doc_id long, start long, words int, id long, keys array<long>, payload binary, around binary"),
+        "pieces")
     distinct = staged(sent.where("payload is not null").groupBy("id").agg(
         F.first("keys").alias("keys"), F.first("payload").alias("payload")), "distinct-paragraphs")
     members = distinct.select(F.explode("keys").alias("key"), "id")
     links = bucket_links(members, shared_buckets(members), distinct.select("id", "payload"),
                          jaccard_links(percent))
-    placed = (sent.select("doc_id", "start", "id").join(connected_components(links), "id", "left")
-              .select("doc_id", "start", F.coalesce("component", "id").alias("cluster")))
-    first = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+    clusters = connected_components(links)
+    placed = (sent.select("doc_id", "start", "words", "around", "id").join(clusters, "id", "left")
+              .withColumn("cluster", F.coalesce("component", "id")))
+    first = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "start", "around")).alias("first"),
                                           F.count("*").alias("n")).where("n > 1")
-    return (placed.join(first, "cluster").where("struct(doc_id, start) != first")
-            .select("doc_id", "start"))
+    return (placed.select("doc_id", "start", "words", "cluster").join(first, "cluster")
+            .where("doc_id != first.doc_id or start != first.start")
+            .select("doc_id", "start", "words", "first.around"))
+
 
+def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two sequences share from their beginning."""
+    n = min(len(a), len(b))
+    return int(np.argmin(np.append(a[:n] == b[:n], False)))
 
-def _cut_out(texts: list[bytes | None], copies: list[list[int] | None], least_words: int):
-    """Each text without its runs of copied paragraphs, and the byte ranges that went."""
-    p = cut_paragraphs(texts)
-    spans = np.searchsorted(p.text, np.arange(len(texts) + 1))
+
+def _covered(n: int, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Which of `n` words the pieces cover; one more entry stands for the text's end."""
+    steps = np.zeros(n + 1, np.int64)
+    np.add.at(steps, first, 1)
+    np.add.at(steps, first + size, -1)
+    return np.cumsum(steps) > 0
+
+
+def _copied_words(hashes: np.ndarray, first: np.ndarray, size: np.ndarray,
+                  around: list[bytes | None]) -> np.ndarray:
+    """Which words of a text are copies, given its copied pieces.
+
+    Runs grow over the words that their first copy has there too.
+    """
+    runs = np.array([a is not None for a in around])
+    copied = _covered(len(hashes), first[runs], size[runs])
+    edges = runs & ((first > 0) & ~copied[first - 1] | ~copied[first + size])
+    for i in np.flatnonzero(edges).tolist():
+        a, b = int(first[i]), int(first[i] + size[i])
+        before, after = np.frombuffer(around[i], np.uint32).reshape(2, WINDOW)
+        copied[a - _equal_words(hashes[:a][:-WINDOW - 1:-1], before):a] = True
+        copied[b:b + _equal_words(hashes[b:b + WINDOW], after)] = True
+    return (copied | _covered(len(hashes), first[~runs], size[~runs]))[:-1]
+
+
+def _cut_out(texts: list[bytes | None], copies: pa.ListArray, least_words: int):
+    """Each text without its copied passages, and the byte ranges that went."""
+    words = read_words(texts)
+    hashes = words.hashes.astype(np.uint32)
+    spans = np.searchsorted(words.text, np.arange(len(texts) + 1))
+    counts = np.cumsum([0, *copies.value_lengths().fill_null(0).to_pylist()])
+    starts, sizes, around = copies.flatten().flatten()
+    starts, sizes = starts.to_numpy(), sizes.to_numpy()
     for i, text in enumerate(texts):
         removed: list[tuple[int, int]] = []
-        if copies[i]:
-            own = slice(spans[i], spans[i + 1])
-            copied = np.isin(p.start[own], copies[i])
+        if counts[i] < counts[i + 1]:
+            own, pieces = slice(spans[i], spans[i + 1]), slice(counts[i], counts[i + 1])
+            start, end = words.start[own], words.end[own]
+            copied = _copied_words(hashes[own], np.searchsorted(start, starts[pieces]), sizes[pieces],
+                                   around[pieces].to_pylist())
             edges = np.flatnonzero(np.diff(np.concatenate(([0], copied, [0]))))
-            for a, b in zip(edges[::2] + spans[i], edges[1::2] + spans[i] - 1, strict=True):
-                if p.bounds[b + 1] - p.bounds[a] >= least_words:
-                    removed.append((int(p.start[a]), int(p.end[b])))
+            removed = [(int(start[a]), int(end[b - 1])) for a, b in zip(edges[::2], edges[1::2], strict=True)
+                       if b - a >= least_words]
         if removed:
             keep, at = [], 0
             for a, b in removed:
@@ -184,22 +289,26 @@ def _cut_out(texts: list[bytes | None], copies: list[list[int] | None], least_wo
 def drop_repeated_passages(docs: DataFrame, least_words: int = 20, percent: int = 80) -> DataFrame:
     """Cut later copies of passages out of whole texts; every row stays.
 
-    Needs a unique doc_id and text; other columns pass through. Runs of neighbouring copied
-    paragraphs with at least `least_words` words go, so shared short lines (a licence note,
-    a greeting) stay. Adds `removed`, the byte ranges [start, end) cut out of the original
+    Needs a unique doc_id and text; other columns pass through. A passage copied word for word
+    goes whole, wherever in a line it is, if it has WINDOW - 1 words more than `least_words`,
+    or begins with a sentence and has `least_words`; shorter ones mostly do. Neighbouring
+    near copies of paragraphs go if they have `least_words` words together, so shared short
+    lines (a licence note, a greeting) stay. Adds `removed`, the byte ranges [start, end) cut out of the original
     text (a column of that name is replaced). Text that only repeats is left empty; null
     and empty texts stay as they are.
     """
-    starts = cut_paragraph_starts(docs, percent)
+    copies = (repeated_pieces(docs, least_words, percent)
+              .groupBy(F.col("doc_id").alias("__doc"))
+              .agg(F.collect_list(F.struct("start", "words", "around")).alias("__copies")))
     kept = [c for c in docs.columns if c not in ("text", "removed")]
     marked = docs.select(*kept, F.col("text").cast("binary").alias("text")).join(
-        starts.withColumnRenamed("doc_id", "__doc"), F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
+        copies, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 texts, removed = zip(*_cut_out(part.column("text").to_pylist(),
-                                               part.column("__starts").to_pylist(), least_words), strict=True)
+                                               part.column("__copies"), least_words), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), pa.array(texts, pa.binary()).cast(pa.string()),
                      pa.array([[{"start": a, "end": b} for a, b in r] for r in removed],
@@ -211,12 +320,6 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20, percent: int
     return marked.mapInArrow(run, schema)
 
 
-def cut_paragraph_starts(docs: DataFrame, percent: int) -> DataFrame:
-    """Start bytes, within its own text, of each document's copied paragraphs."""
-    return (repeated_paragraphs(docs, percent).groupBy("doc_id")
-            .agg(F.collect_list("start").alias("__starts")))
-
-
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with later copies of repeated passages cut out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
