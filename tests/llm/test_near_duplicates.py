@@ -5,7 +5,7 @@ import random
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import near_duplicate_groups
-from tillroll.llm.passages import drop_repeated_passages
+from tillroll.llm.passages import choose_runs, cut_paragraphs, drop_repeated_passages, read_words
 
 
 def shingles(text):
@@ -105,3 +105,19 @@ def test_passages_inside_lines_go_whole(spark):
     for i, passage in passages.items():
         assert cut[i] == expected[i]
         assert not set(passage.split()) & set(cut[100 + i].split()) - set(expected[100 + i].split())
+
+
+def pieces(texts):
+    """Start bytes of the paragraphs and of the chosen runs in the last text."""
+    words = read_words(texts)
+    last = words.text == len(texts) - 1
+    firsts = cut_paragraphs(words).bounds[:-1], choose_runs(words, 20)[0]
+    return [words.start[first[last[first]]].tolist() for first in firsts]
+
+
+def test_a_text_is_cut_alike_after_any_other():
+    rng = random.Random(6)
+    for _ in range(300):
+        texts = [" ".join(rng.choice("abcdefgh") * rng.randint(1, 9) + rng.choice(["", "", "."])
+                          for _ in range(rng.randint(1, 60))).encode() for _ in range(2)]
+        assert pieces(texts) == pieces([None, texts[1]]) == pieces(texts[1:])

@@ -69,7 +69,9 @@ def read_words(texts: list[bytes | None]) -> Words:
     line = np.ones(len(words), bool)  # whether a line ends with this word
     line[:-1] = lines[starts[1:]] > lines[ends[:-1]]
     sentence = _ENDS[raw[ends - 1]]
-    context = mix(words + np.concatenate(([0], words))[:-1].astype(np.uint64) * np.uint64(3))
+    before = np.zeros(len(words), np.uint64)  # 0 at the start of each text
+    before[1:] = np.where(text[1:] == text[:-1], words[:-1], np.uint64(0))
+    context = mix(words + before * np.uint64(3))
     chosen = sentence & (context % np.uint64(2) == 0)
     chosen |= context % np.uint64(128) == 0  # for text without sentence ends
     return Words(words, text, starts - sizes[text], ends - sizes[text], line | sentence, line | chosen)
