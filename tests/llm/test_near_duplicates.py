@@ -3,9 +3,11 @@
 import itertools
 import random
 
+import numpy as np
+
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import near_duplicate_groups
-from tillroll.llm.passages import choose_runs, cut_paragraphs, drop_repeated_passages, read_words
+from tillroll.llm.passages import BANDING, choose_runs, cut_paragraphs, drop_repeated_passages, read_words
 
 
 def shingles(text):
@@ -121,3 +123,10 @@ def test_a_text_is_cut_alike_after_any_other():
         texts = [" ".join(rng.choice("abcdefgh") * rng.randint(1, 9) + rng.choice(["", "", "."])
                           for _ in range(rng.randint(1, 60))).encode() for _ in range(2)]
         assert pieces(texts) == pieces([None, texts[1]]) == pieces(texts[1:])
+
+
+def test_paragraphs_at_the_threshold_share_a_bucket():
+    sets = np.random.default_rng(1).integers(0, 2**63, (5000, 50), dtype=np.uint64)
+    # 40 of 50 values in common
+    a, b = (BANDING.keys(BANDING.minima(list(part))) for part in (sets[:, :45], sets[:, 5:]))
+    assert (a != b).all(axis=1).sum() <= 5

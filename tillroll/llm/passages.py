@@ -12,6 +12,7 @@ by exact Jaccard similarity and clustered. Later copies go where they are long e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,14 +25,15 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.minhash import Banding, bucket_links, jaccard_links, shared_buckets
 from tillroll.llm.words import hash_words, mix, range_hashes
 
-# 4 bands of 2 minima: paragraphs of similarity 0.8 share a band with probability 0.98.
-BANDING = Banding(bands=4, rows=2, seed=23)
+# 8 bands of 2 minima: paragraphs of similarity 0.8 share a band with probability 0.9997.
+BANDING = Banding(bands=8, rows=2, seed=23)
 SHINGLE = 5
 # Paragraphs with fewer shingles can only reach a similarity of 0.8 by being equal.
 LEAST_SHINGLES = 4
 # Of this many neighbouring runs of words at least one is looked up.
 WINDOW = 16
-FILTER_BITS = 26  # the filter of repeated keys has 2**26 bits, 8 MB, at every input size
+FILTER_BITS = 27  # the filter of repeated keys has 2**27 bits, 16 MB, at every input size
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -151,8 +153,9 @@ def _keys(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.Re
 
 
 def _key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit per hashed key, built by Spark; its size does not depend on the input."""
-    bits = keys.select(F.expr(f"key & {(1 << FILTER_BITS) - 1}").alias("bit"))
+    """Two bits per hashed key, built by Spark; its size does not depend on the input."""
+    last = (1 << FILTER_BITS) - 1
+    bits = keys.select(F.explode(F.expr(f"array(key & {last}, shiftright(key, 32) & {last})")).alias("bit"))
     words = bits.groupBy(F.expr("bit div 32").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
@@ -161,8 +164,25 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
 
 
 def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & ((1 << FILTER_BITS) - 1)
-    return (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
+    found = np.ones(keys.shape, bool)
+    for at in (keys, keys >> 32):
+        at = at & ((1 << FILTER_BITS) - 1)
+        found &= (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
+    return found
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside give back their shuffle files as they end."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
 
 
 def repeated_pieces(docs: DataFrame, least_words: int = 20, percent: int = 80) -> DataFrame:
@@ -178,9 +198,10 @@ def repeated_pieces(docs: DataFrame, least_words: int = 20, percent: int = 80) -
     twice then tells a second pass over the texts which pieces to send in full.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    met = texts.mapInArrow(lambda b: _keys(b, least_words), "key long, value long").groupBy("key").agg(
-        F.min("value").alias("low"), F.max("value").alias("high")).where("low != high")
-    twice = docs.sparkSession.sparkContext.broadcast(_key_filter(met))
+    with _shuffles_freed(docs.sparkSession):
+        met = texts.mapInArrow(lambda b: _keys(b, least_words), "key long, value long").groupBy("key").agg(
+            F.min("value").alias("low"), F.max("value").alias("high")).where("low != high")
+        twice = docs.sparkSession.sparkContext.broadcast(_key_filter(met))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
