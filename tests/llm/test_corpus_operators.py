@@ -11,7 +11,7 @@ from tillroll.llm.line_quality import fit_line_field, judge_texts
 from tillroll.llm.mixing import capped_targets, mix_sources, route_words
 from tillroll.llm.nearest import nearest_neighbours
 from tillroll.llm.sharding import difference, shard_documents
-from tillroll.llm.toxicity import fit_toxicity, score_toxicity
+from tillroll.llm.toxicity import _Reader, fit_toxicity, score_toxicity
 from tillroll.llm.url_reputation import judge_urls
 
 ODD_TEXTS = [None, "", " \n ", "x", "same", "same", "é " * 3000]
@@ -87,6 +87,12 @@ def test_toxicity_reads_disguised_words(spark):
     assert letter_model(docs.limit(0)).shape == (64, 64, 64)
 
 
+def test_spaced_out_words_belong_to_their_own_text():
+    """Texts made up for the test."""
+    texts = [b"plan b", b"u g l y word", None, b"a b", b"c", b"o d d"]
+    assert _Reader(None).read(texts)[-1] == [(1, b"ugly"), (5, b"odd")]
+
+
 def test_lines_of_marks_are_not_content(spark):
     rng = random.Random(4)
     good = [made_up_text(rng, 80) + "\n" + made_up_text(rng, 30) for _ in range(80)]

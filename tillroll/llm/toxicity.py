@@ -60,12 +60,12 @@ class _Reader:
 
     def _apart(self, data: bytes, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray):
         """Words whose letters stand apart: runs of three or more one-letter words."""
-        single = np.concatenate(([False], ends - starts == 1, [False]))
-        edges = np.flatnonzero(single[1:] != single[:-1])
-        for a, b in zip(edges[::2], edges[1::2], strict=True):
+        text = np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
+        run = np.concatenate(([0], np.where(ends - starts == 1, text, 0), [0]))  # ends with its text
+        edge = run[1:] != run[:-1]
+        for a, b in zip(np.flatnonzero(edge & (run[1:] > 0)), np.flatnonzero(edge & (run[:-1] > 0)), strict=True):
             if b - a > 2:
-                doc = np.searchsorted(bounds, a, "right") - 1
-                yield doc, data[starts[a]:ends[min(b, bounds[doc + 1]) - 1]].translate(None, b" \t\r\n")
+                yield run[a + 1] - 1, data[starts[a]:ends[b - 1]].translate(None, b" \t\r\n")
 
     def read(self, texts: list[bytes | None]):
         """(distinct raw words, index per word, word bounds per text, extra (text, word))."""
