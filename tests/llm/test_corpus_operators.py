@@ -12,7 +12,7 @@ from tillroll.llm.mixing import capped_targets, mix_sources, route_words
 from tillroll.llm.nearest import nearest_neighbours
 from tillroll.llm.sharding import difference, shard_documents
 from tillroll.llm.toxicity import _Reader, fit_toxicity, score_toxicity
-from tillroll.llm.url_reputation import judge_urls
+from tillroll.llm.url_reputation import judge_urls, with_url_parts
 
 ODD_TEXTS = [None, "", " \n ", "x", "same", "same", "é " * 3000]
 
@@ -119,6 +119,13 @@ def test_longest_rule_wins_and_bad_hosts_are_blocked(spark):
     assert judge_urls(pages, outcomes.limit(0)).where("verdict is null").count() == 0
 
 
+def test_domains_below_suffixes_of_two_labels(spark):
+    urls = ["http://a.shop.co.uk/x", "http://co.uk", "http://a.b.example.com", "http://localhost", None]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    assert [(r.domain, r.suffix) for r in with_url_parts(pages).orderBy("page_id").collect()] == [
+        ("shop.co.uk", "co.uk"), ("co.uk", "co.uk"), ("example.com", "com"), ("localhost", "localhost"), ("", "")]
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(6)
     data = rng.normal(size=(1500, 16))

@@ -10,19 +10,27 @@ from tillroll.llm.common import staged
 # (verdict, host and path): a rule fits the host, its subdomains and paths below its path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
          ("allow", "org/fr/"))
+# Suffixes of two labels below which names are registered.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "co.kr",
+            "co.in", "co.za", "com.br", "com.cn", "com.mx", "com.tr")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def with_url_parts(pages: DataFrame) -> DataFrame:
-    """Add host, path, domain (last two labels) and suffix (last label) of `url`.
+def with_url_parts(pages: DataFrame, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
+    """Add host, path, registered domain and suffix of `url`.
 
+    The suffix is the last label, or the last two if `suffixes` has them; the domain has one
+    label more.
     The host follows the first "://"; without one, and for null, all parts are empty.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), UPPER, LOWER)
+    two = F.substring_index(host, ".", -2)
+    long = two.isin(*suffixes)
     return pages.withColumns({
         "host": host, "path": F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1),
-        "domain": F.substring_index(host, ".", -2), "suffix": F.substring_index(host, ".", -1)})
+        "domain": F.when(long, F.substring_index(host, ".", -3)).otherwise(two),
+        "suffix": F.when(long, two).otherwise(F.substring_index(host, ".", -1))})
 
 
 def _fitting_rule(rules: tuple[tuple[str, str], ...]) -> F.Column:
@@ -79,7 +87,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, str], ...] = RULES,
-               most_bad: float = 0.5, errors: float = 1.645) -> DataFrame:
+               most_bad: float = 0.5, errors: float = 1.645,
+               suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """Add host, path, rule and verdict to every page; other columns of those names go.
 
     pages: url; outcomes: url and bad (0 or 1) of labelled pages. The longest fitting rule
@@ -89,8 +98,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, st
     have an empty host. Only urls are aggregated, so page bodies are never read or moved.
     """
     added = ("host", "path", "rule", "verdict")
-    parts = with_url_parts(pages.drop(*added, "domain", "suffix"))
-    judged = staged(host_reputation(with_url_parts(outcomes.where("bad is not null"))).select(
+    parts = with_url_parts(pages.drop(*added, "domain", "suffix"), suffixes)
+    judged = staged(host_reputation(with_url_parts(outcomes.where("bad is not null"), suffixes)).select(
         "host", F.expr(f"a / (a + b) - {errors} * sqrt(a * b / (pow(a + b, 2) * (a + b + 1))) "
                        f"> {most_bad}").alias("bad_host")), "judged-hosts")
     # Verdicts per distinct host first, so that a host with very many pages is looked up once.
