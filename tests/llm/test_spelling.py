@@ -3,23 +3,16 @@
 import itertools
 import random
 import re
-import zlib
 from collections import Counter
 
-from pyspark.sql import functions as F
-
-from tillroll.llm.spelling import count_words, document_spelling_variants, group_variants, long_runs, with_slips
+from tillroll.llm.spelling import count_words, group_variants, long_words
 
 
 def counts_by_hand(rows):
     counts = Counter()
-    for doc_id, text in rows:
+    for _, text in rows:
         for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            word = re.sub("[A-Z]", lambda m: m[0].lower(), run)
-            h = zlib.crc32(f"{doc_id}:{word}".encode())
-            if h % 97 == 0:
-                word = word[:h % len(word)] + word[h % len(word) + 1:]
-            counts[word] += 1
+            counts[re.sub("[A-Z]", lambda m: m[0].lower(), run)] += 1
     return {w: n for w, n in counts.items() if len(w) >= 5 and n >= 3}
 
 
@@ -55,16 +48,10 @@ def test_variants_equal_brute_force(spark):
     assert group_variants(table.limit(0)).count() == 0
 
 
-def test_words_of_whole_texts(spark, scratch_dir):
+def test_words_of_whole_texts(spark):
     rng = random.Random(9)
     stems = ["Lantern", "lanterne", "ÉCOUTER", "écouter", "Ça", "straße×n", "kettle", "ketle", "ab-kettles"]
     rows = [(i, " ".join(rng.choices(stems, k=60)) + rng.choice([",", "😀x", ""])) for i in range(150)]
     rows += [(900, None), (901, ""), (902, "12 345"), (903, "kettle " * 3000), (904, "z" * 30_000), (905, rows[0][1])]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, word int")
-    runs = docs.select("doc_id", F.explode(long_runs(F.col("text"))).alias("word"))
-    expected = counts_by_hand(rows)
-    assert dict(count_words(with_slips(runs, 97)).collect()) == expected
-    assert len(expected) > len(set(stems))  # slips made further words
-    docs.write.parquet(f"{scratch_dir}/documents.parquet")
-    found = document_spelling_variants(spark, scratch_dir)
-    assert {tuple(r) for r in found.collect()} == variants_by_hand(expected)
+    assert dict(count_words(long_words(docs)).collect()) == counts_by_hand(rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import staged
@@ -12,26 +12,19 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MARK = "$"  # ends a word in its rotations; never a letter
 
 
-def long_runs(text: Column) -> Column:
-    """The maximal runs of Latin letters with at least LEAST_LETTERS of them; A-Z become a-z."""
-    return F.regexp_extract_all(F.translate(text, UPPER, LOWER),
-                                F.lit(f"([a-z\\u00C0-\\u00FF]{{{LEAST_LETTERS},}})"), F.lit(1))
+def long_words(docs: DataFrame) -> DataFrame:
+    """(doc_id, word) for each run of Latin letters in whole texts, with A-Z as a-z.
 
-
-def with_slips(occurrences: DataFrame, every: int) -> DataFrame:
-    """Take one letter out of about one in `every` words (doc_id, word), chosen by a checksum.
-
-    The same word of the same document always changes alike.
+    Shorter runs than LEAST_LETTERS are left out. Null and empty texts have no words.
     """
-    marked = occurrences.withColumn("h", F.expr("crc32(cast(concat(doc_id, ':', word) as binary))"))
-    at = "cast(h % length(word) as int)"
-    return marked.withColumn("word", F.expr(
-        f"if(h % {every} = 0, concat(left(word, {at}), substring(word, {at} + 2)), word)")).drop("h")
+    letters = f"([a-z\\u00C0-\\u00FF]{{{LEAST_LETTERS},}})"
+    return docs.select("doc_id", F.explode(F.regexp_extract_all(
+        F.translate("text", UPPER, LOWER), F.lit(letters), F.lit(1))).alias("word"))
 
 
-def count_words(occurrences: DataFrame) -> DataFrame:
+def count_words(words: DataFrame) -> DataFrame:
     """(word, n) of the words with LEAST_LETTERS letters that occur LEAST_COUNT times."""
-    return (occurrences.where(f"length(word) >= {LEAST_LETTERS}").groupBy("word")
+    return (words.where(f"length(word) >= {LEAST_LETTERS}").groupBy("word")
             .agg(F.count("*").alias("n")).where(f"n >= {LEAST_COUNT}"))
 
 
@@ -97,13 +90,3 @@ def group_variants(words: DataFrame) -> DataFrame:
     roots = last_forms(named.where("form is not null"))
     return named.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def document_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Spelling variants among the words of all documents, one word in 97 with a slip.
-
-    Null and empty texts have no words.
-    """
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    runs = docs.select("doc_id", F.explode(long_runs(F.col("text"))).alias("word"))
-    return group_variants(count_words(with_slips(runs, every=97)))
