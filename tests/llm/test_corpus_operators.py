@@ -1,6 +1,7 @@
 """Mixing, sharding, toxicity, line quality, URL rules and nearest neighbours on small rows."""
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -11,8 +12,9 @@ from tillroll.llm.line_quality import fit_line_field, judge_texts
 from tillroll.llm.mixing import capped_targets, mix_sources, route_words
 from tillroll.llm.nearest import nearest_neighbours
 from tillroll.llm.sharding import difference, shard_documents
-from tillroll.llm.toxicity import _Reader, fit_toxicity, score_toxicity
+from tillroll.llm.toxicity import BUCKETS, _Reader, fit_toxicity, score_toxicity, word_parts
 from tillroll.llm.url_reputation import judge_urls, with_url_parts
+from tillroll.llm.words import EXACT_BYTES, segment_hashes
 
 ODD_TEXTS = [None, "", " \n ", "x", "same", "same", "é " * 3000]
 
@@ -87,6 +89,27 @@ def test_toxicity_reads_disguised_words(spark):
     assert letter_model(docs.limit(0)).shape == (64, 64, 64)
 
 
+def parts_by_hand(word):
+    parts = [(word, 0)] + [(word[:k], k) for k in range(3, 9) if len(word) >= k]
+    return parts + [(word[i:i + 5], 9) for i in range(len(word) - 4)]
+
+
+def test_parts_of_words_equal_brute_force():
+    """Also in reasonable time for a word of a megabyte, as encoded data may have."""
+    words = [b"", b"ab", b"abc", b"hello", b"abcdefghij", b"hello", b"q" * 12]
+    found = {(i, b) for own, buckets in word_parts(words) for i, b in zip(own.tolist(), buckets.tolist(), strict=True)}
+    expected = set()
+    for i, word in enumerate(words):
+        for part, kind in parts_by_hand(word) if word else []:
+            raw = np.frombuffer(part, np.uint8)
+            h = int(segment_hashes(raw, np.array([0]), np.array([len(raw)]), EXACT_BYTES)[0])
+            expected.add((i, (h + kind) % 2**64 % BUCKETS))
+    assert found == expected
+    start = time.perf_counter()
+    assert sum(len(own) for own, _ in word_parts([bytes(range(256)) * 4096, *words])) > 2**20
+    assert time.perf_counter() - start < 5
+
+
 def test_spaced_out_words_belong_to_their_own_text():
     """Texts made up for the test."""
     texts = [b"plan b", b"u g l y word", None, b"a b", b"c", b"o d d"]

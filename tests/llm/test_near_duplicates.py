@@ -7,7 +7,8 @@ import numpy as np
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import near_duplicate_groups
-from tillroll.llm.passages import BANDING, choose_runs, cut_paragraphs, drop_repeated_passages, read_words
+from tillroll.llm.passages import (BANDING, choose_runs, cut_paragraphs, drop_repeated_passages, read_words,
+                                   repeated_pieces)
 
 
 def shingles(text):
@@ -130,3 +131,29 @@ def test_paragraphs_at_the_threshold_share_a_bucket():
     # 40 of 50 values in common
     a, b = (BANDING.keys(BANDING.minima(list(part))) for part in (sets[:, :45], sets[:, 5:]))
     assert (a != b).all(axis=1).sum() <= 5
+
+
+def test_near_copies_of_paragraphs_equal_brute_force(spark):
+    """Lines of random words made up for the test, copied with a few words changed."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    lines = [[word() for _ in range(rng.randint(5, 70))] for _ in range(25)]
+    texts = []
+    for _ in range(60):
+        own = []
+        for line in rng.sample(lines, 4):
+            line = list(line)
+            for _ in range(rng.choice([0, 1, 1, 2])):
+                line[rng.randrange(len(line))] = word()
+            own.append(" ".join(line))
+        texts.append("\n".join(own))
+    paragraphs = []
+    for doc, text in enumerate(texts):
+        words = text.encode().split()
+        bounds = cut_paragraphs(read_words([text.encode()])).bounds.tolist()
+        paragraphs += [(doc, a, b" ".join(words[a:b]).decode()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    groups = groups_by_hand([(i, text) for i, (_, _, text) in enumerate(paragraphs)], 80)
+    expected = {paragraphs[i][:2] for i, (_, first) in groups.items() if first != i}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_pieces(docs).where("not run").select("doc_id", "at").collect()
+    assert {tuple(r) for r in found} == expected

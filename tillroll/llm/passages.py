@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import byte_slices, staged
@@ -32,7 +32,9 @@ SHINGLE = 5
 LEAST_SHINGLES = 4
 # Of this many neighbouring runs of words at least one is looked up.
 WINDOW = 16
-FILTER_BITS = 27  # the filter of repeated keys has 2**27 bits, 16 MB, at every input size
+# Bits per repeated key in the filter of them, and the most bits it may have: 128 MB. Beyond
+# that it lets more other keys pass, which costs time and disk but changes no result.
+KEY_BITS, MOST_BITS = 16, 30
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
@@ -51,6 +53,10 @@ class Words:
     sentence: np.ndarray
     paragraph: np.ndarray
 
+    def place(self, words: np.ndarray) -> np.ndarray:
+        """Position of each of these words in its own text."""
+        return (words - np.searchsorted(self.text, self.text[words])).astype(np.int32)
+
 
 @dataclass
 class Paragraphs:
@@ -107,16 +113,6 @@ def choose_runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, ~hashes[at]  # apart from the hashes of paragraphs
 
 
-def _around(words: Words, first: np.ndarray, size: int) -> np.ndarray:
-    """Short hashes of the words before (backwards) and after each run; 0 outside its text."""
-    steps = np.arange(WINDOW)
-    at = first[:, None] + np.concatenate((-1 - steps, size + steps))
-    inside = (at >= 0) & (at < len(words.text))
-    at[~inside] = 0
-    inside &= words.text[at] == words.text[first][:, None]
-    return np.where(inside, words.hashes[at].astype(np.uint32), np.uint32(0))
-
-
 def _shingles(p: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
     """Shingles within paragraphs, in order, and how many each paragraph has."""
     at = np.arange(len(p.words) - SHINGLE + 1) if len(p.words) >= SHINGLE else np.zeros(0, np.int64)
@@ -153,20 +149,21 @@ def _keys(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.Re
 
 
 def _key_filter(keys: DataFrame) -> np.ndarray:
-    """Two bits per hashed key, built by Spark; its size does not depend on the input."""
-    last = (1 << FILTER_BITS) - 1
+    """Two bits per hashed key, built by Spark; its length is a power of two and follows theirs."""
+    size = min(max((KEY_BITS * keys.count()).bit_length(), 10), MOST_BITS)
+    last = (1 << size) - 1
     bits = keys.select(F.explode(F.expr(f"array(key & {last}, shiftright(key, 32) & {last})")).alias("bit"))
     words = bits.groupBy(F.expr("bit div 32").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    out = np.zeros(1 << (size - 5), np.uint32)
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return out
 
 
 def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    found = np.ones(keys.shape, bool)
+    found, last = np.ones(keys.shape, bool), len(bits) * 32 - 1
     for at in (keys, keys >> 32):
-        at = at & ((1 << FILTER_BITS) - 1)
+        at = at & last
         found &= (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
     return found
 
@@ -188,19 +185,19 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
 def repeated_pieces(docs: DataFrame, least_words: int = 20, percent: int = 80) -> DataFrame:
     """Runs of words and paragraphs with an earlier copy in another place.
 
-    Returns doc_id, start byte, number of words, and for runs the words around the first
-    copy as short hashes. Runs of `least_words` words are copies if their words are equal,
-    paragraphs also if their sets of 5-word shingles overlap by `percent` or more, directly
-    or through others; the copy with the least (doc_id, start) is the first and is not
-    returned.
+    Returns doc_id, at (position of the first word), words (their number), run (whether it is
+    one) and the place of the first copy, first_doc and first_at. Runs of `least_words` words
+    are copies if their words are equal, paragraphs also if their sets of 5-word shingles
+    overlap by `percent` or more, directly or through others; the copy with the least
+    (doc_id, at) is the first and is not returned.
 
-    Only hashes of all pieces are shuffled. A fixed-size filter of the keys that occurred
-    twice then tells a second pass over the texts which pieces to send in full.
+    Only hashes of all pieces are shuffled. A filter of the keys that occurred twice then
+    tells a second pass over the texts which pieces to send in full.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     with _shuffles_freed(docs.sparkSession):
-        met = texts.mapInArrow(lambda b: _keys(b, least_words), "key long, value long").groupBy("key").agg(
-            F.min("value").alias("low"), F.max("value").alias("high")).where("low != high")
+        met = staged(texts.mapInArrow(lambda b: _keys(b, least_words), "key long, value long").groupBy("key").agg(
+            F.min("value").alias("low"), F.max("value").alias("high")).where("low != high").select("key"), "repeated-keys")
         twice = docs.sparkSession.sparkContext.broadcast(_key_filter(met))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,31 +221,82 @@ def repeated_pieces(docs: DataFrame, least_words: int = 20, percent: int = 80) -
                 ids = part.column("doc_id").to_numpy()
                 none = [None] * len(runs)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[words.text[first]]), pa.array(words.start[first]), pa.array(size.astype(np.int32)),
+                    [pa.array(ids[words.text[first]]), pa.array(words.place(first)), pa.array(size.astype(np.int32)),
+                     pa.array(np.arange(len(first)) >= len(rows)),
                      pa.array(np.concatenate((p.whole[rows], hashes)).view(np.int64)),
                      pa.array([keys[r] for r in rows] + none, pa.list_(pa.int64())),
                      pa.array([np.unique(shingles[at[r]:at[r + 1]]).tobytes() if banded[r] else None
-                               for r in rows] + none, pa.binary()),
-                     pa.array([None] * len(rows) + [a.tobytes() for a in _around(words, runs, least_words)],
-                              pa.binary())],
-                    names=["doc_id", "start", "words", "id", "keys", "payload", "around"])
+                               for r in rows] + none, pa.binary())],
+                    names=["doc_id", "at", "words", "run", "id", "keys", "payload"])
 
     sent = staged(texts.mapInArrow(
-        send, "doc_id long, start long, words int, id long, keys array<long>, payload binary, around binary"),
-        "pieces")
+        send, "doc_id long, at int, words int, run boolean, id long, keys array<long>, payload binary"), "pieces")
     distinct = staged(sent.where("payload is not null").groupBy("id").agg(
         F.first("keys").alias("keys"), F.first("payload").alias("payload")), "distinct-paragraphs")
     members = distinct.select(F.explode("keys").alias("key"), "id")
     links = bucket_links(members, shared_buckets(members), distinct.select("id", "payload"),
                          jaccard_links(percent))
     clusters = connected_components(links)
-    placed = (sent.select("doc_id", "start", "words", "around", "id").join(clusters, "id", "left")
+    placed = (sent.select("doc_id", "at", "words", "run", "id").join(clusters, "id", "left")
               .withColumn("cluster", F.coalesce("component", "id")))
-    first = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "start", "around")).alias("first"),
+    first = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "at")).alias("first"),
                                           F.count("*").alias("n")).where("n > 1")
-    return (placed.select("doc_id", "start", "words", "cluster").join(first, "cluster")
-            .where("doc_id != first.doc_id or start != first.start")
-            .select("doc_id", "start", "words", "first.around"))
+    return (placed.select("doc_id", "at", "words", "run", "cluster").join(first, "cluster")
+            .where("doc_id != first.doc_id or at != first.at")
+            .select("doc_id", "at", "words", "run", F.col("first.doc_id").alias("first_doc"),
+                    F.col("first.at").alias("first_at")))
+
+
+def joined_runs(copies: DataFrame) -> DataFrame:
+    """Copied runs of each document that touch or overlap, joined into spans of words.
+
+    Returns doc_id, start, end, and for the ends of the span the places (doc, at) in the first
+    copies where the words go on: `before` is the word after those to compare, `after` the
+    first of them.
+    """
+    order = Window.partitionBy("doc_id").orderBy("at")
+    opens = F.coalesce(F.col("at") > F.lag(F.col("at") + F.col("words")).over(order), F.lit(True))
+    return (copies.where("run").withColumn("opens", opens.cast("int"))
+            .withColumn("span", F.sum("opens").over(order)).groupBy("doc_id", "span")
+            .agg(F.min("at").alias("start"), F.max(F.col("at") + F.col("words")).alias("end"),
+                 F.expr("min_by(struct(first_doc as doc, first_at as at), at)").alias("before"),
+                 F.expr("max_by(struct(first_doc as doc, first_at + words as at), at)").alias("after"))
+            .drop("span"))
+
+
+def span_edges(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ends of all spans with the words that follow there in the first copy.
+
+    Returns doc_id, edge (word position), ahead (whether the words come after it) and context:
+    short hashes of up to WINDOW words, the nearest first. Only the texts of first copies are
+    read, once each, and every place in them is looked up once.
+    """
+    edges = staged(spans.select("doc_id", F.explode(F.expr(
+        "array(named_struct('edge', start, 'ahead', false, 'place', before),"
+        " named_struct('edge', end, 'ahead', true, 'place', after))")).alias("e"))
+        .select("doc_id", "e.edge", "e.ahead", "e.place.doc", "e.place.at"), "edges")
+    wanted = edges.groupBy("doc").agg(F.collect_set(F.struct("at", "ahead")).alias("places"))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, "text"):
+                words = read_words(part.column("text").to_pylist())
+                hashes = words.hashes.astype(np.uint32)
+                spans = np.searchsorted(words.text, np.arange(part.num_rows + 1))
+                places = part.column("places")
+                at, ahead = (np.asarray(c) for c in places.flatten().flatten())
+                text = np.repeat(np.arange(part.num_rows), places.value_lengths().to_numpy())
+                found = []
+                for t, a, forward in zip(text.tolist(), at.tolist(), ahead.tolist(), strict=True):
+                    own = hashes[spans[t]:spans[t + 1]]
+                    found.append((own[a:a + WINDOW] if forward else own[max(a - WINDOW, 0):a][::-1]).tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc").take(pa.array(text)), pa.array(at), pa.array(ahead), pa.array(found, pa.binary())],
+                    names=["doc", "at", "ahead", "context"])
+
+    contexts = texts.join(wanted, texts["doc_id"] == wanted["doc"]).select("doc", "text", "places").mapInArrow(
+        look, "doc long, at int, ahead boolean, context binary")
+    return edges.join(contexts, ["doc", "at", "ahead"]).select("doc_id", "edge", "ahead", "context")
 
 
 def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -265,40 +313,34 @@ def _covered(n: int, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.cumsum(steps) > 0
 
 
-def _copied_words(hashes: np.ndarray, first: np.ndarray, size: np.ndarray,
-                  around: list[bytes | None]) -> np.ndarray:
-    """Which words of a text are copies, given its copied pieces.
-
-    Runs grow over the words that their first copy has there too.
+def _copied_words(hashes: np.ndarray, spans: list[tuple], edges: list[tuple]) -> np.ndarray:
+    """Which words of a text are copies: those in spans, and beyond their edges those that the
+    first copy has there too.
     """
-    runs = np.array([a is not None for a in around])
-    copied = _covered(len(hashes), first[runs], size[runs])
-    edges = runs & ((first > 0) & ~copied[first - 1] | ~copied[first + size])
-    for i in np.flatnonzero(edges).tolist():
-        a, b = int(first[i]), int(first[i] + size[i])
-        before, after = np.frombuffer(around[i], np.uint32).reshape(2, WINDOW)
-        copied[a - _equal_words(hashes[:a][:-WINDOW - 1:-1], before):a] = True
-        copied[b:b + _equal_words(hashes[b:b + WINDOW], after)] = True
-    return (copied | _covered(len(hashes), first[~runs], size[~runs]))[:-1]
-
-
-def _cut_out(texts: list[bytes | None], copies: pa.ListArray, least_words: int):
+    start, size = np.array([(s["start"], s["end"] - s["start"]) for s in spans], np.int64).T
+    copied = _covered(len(hashes), start, size)[:-1]
+    for edge in edges:
+        at, context = edge["edge"], np.frombuffer(edge["context"], np.uint32)
+        if edge["ahead"]:
+            copied[at:at + _equal_words(hashes[at:at + WINDOW], context)] = True
+        else:
+            copied[at - _equal_words(hashes[max(at - WINDOW, 0):at][::-1], context):at] = True
+    return copied
+
+
+def _cut_out(texts: list[bytes | None], spans: list, edges: list, least_words: int):
     """Each text without its copied passages, and the byte ranges that went."""
     words = read_words(texts)
     hashes = words.hashes.astype(np.uint32)
-    spans = np.searchsorted(words.text, np.arange(len(texts) + 1))
-    counts = np.cumsum([0, *copies.value_lengths().fill_null(0).to_pylist()])
-    starts, sizes, around = copies.flatten().flatten()
-    starts, sizes = starts.to_numpy(), sizes.to_numpy()
+    bounds = np.searchsorted(words.text, np.arange(len(texts) + 1))
     for i, text in enumerate(texts):
         removed: list[tuple[int, int]] = []
-        if counts[i] < counts[i + 1]:
-            own, pieces = slice(spans[i], spans[i + 1]), slice(counts[i], counts[i + 1])
+        if spans[i]:
+            own = slice(bounds[i], bounds[i + 1])
             start, end = words.start[own], words.end[own]
-            copied = _copied_words(hashes[own], np.searchsorted(start, starts[pieces]), sizes[pieces],
-                                   around[pieces].to_pylist())
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], copied, [0]))))
-            removed = [(int(start[a]), int(end[b - 1])) for a, b in zip(edges[::2], edges[1::2], strict=True)
+            copied = _copied_words(hashes[own], spans[i], edges[i] or [])
+            ends = np.flatnonzero(np.diff(np.concatenate(([0], copied, [0]))))
+            removed = [(int(start[a]), int(end[b - 1])) for a, b in zip(ends[::2], ends[1::2], strict=True)
                        if b - a >= least_words]
         if removed:
             keep, at = [], 0
@@ -320,18 +362,28 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20, percent: int
     text (a column of that name is replaced). Text that only repeats is left empty; null
     and empty texts stay as they are.
     """
-    copies = (repeated_pieces(docs, least_words, percent)
-              .groupBy(F.col("doc_id").alias("__doc"))
-              .agg(F.collect_list(F.struct("start", "words", "around")).alias("__copies")))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    with _shuffles_freed(docs.sparkSession):
+        copies = staged(repeated_pieces(docs, least_words, percent), "copies")
+        runs = staged(joined_runs(copies), "copied-runs")
+        edges = span_edges(texts, runs).groupBy("doc_id").agg(
+            F.collect_list(F.struct("edge", "ahead", "context")).alias("edges"))
+        spans = runs.select("doc_id", "start", "end").union(
+            copies.where("not run").select("doc_id", "at", F.expr("at + words")))
+        found = staged(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+                       .join(edges, "doc_id", "left").select(F.col("doc_id").alias("__doc"), F.struct(
+                           "spans", "edges").alias("__copies")), "found")
     kept = [c for c in docs.columns if c not in ("text", "removed")]
     marked = docs.select(*kept, F.col("text").cast("binary").alias("text")).join(
-        copies, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
+        found, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                texts, removed = zip(*_cut_out(part.column("text").to_pylist(),
-                                               part.column("__copies"), least_words), strict=True)
+                copied = [c or {"spans": [], "edges": []} for c in part.column("__copies").to_pylist()]
+                texts, removed = zip(*_cut_out(
+                    part.column("text").to_pylist(), [c["spans"] for c in copied],
+                    [c["edges"] for c in copied], least_words), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), pa.array(texts, pa.binary()).cast(pa.string()),
                      pa.array([[{"start": a, "end": b} for a, b in r] for r in removed],

@@ -17,7 +17,7 @@ from tillroll.llm.words import EXACT_BYTES, hash_words, segment_hashes
 
 BUCKETS = 1 << 20  # of hashed word parts
 LABELLED_ROWS = 20_000  # most labelled documents that the classifier is fitted on
-CACHED_WORDS = 800_000  # word scores a Python worker remembers, about 100 MB
+CACHED_WORDS = 800_000  # word scores a Python worker remembers, about 13 MB
 CLEAR = 2.5  # log odds from which a word counts as toxic on its own
 FEATURES = 6
 
@@ -30,15 +30,16 @@ def word_parts(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     lengths = np.array([len(w) for w in words], np.int64)
     raw = np.frombuffer(b"".join(words), np.uint8)
     starts = np.cumsum(lengths) - lengths
-    ranges = [(np.flatnonzero(lengths >= k), 0, k, k) for k in range(3, 9)]
-    ranges += [(np.flatnonzero(lengths >= j + 5), j, 5, 9)
-               for j in range(max(0, int(lengths.max(initial=0)) - 4))]
-    hashed = [(np.flatnonzero(lengths > 0), segment_hashes(raw, starts[lengths > 0],
-                                                           (starts + lengths)[lengths > 0],
-                                                           EXACT_BYTES))]
+    windows = np.maximum(lengths - 4, 0)
+    inside = np.repeat(np.arange(len(words)), windows)
+    skip = np.arange(len(inside)) - np.repeat(np.cumsum(windows) - windows, windows)
+    ranges = [(np.flatnonzero(lengths), 0, None, 0), (inside, skip, 5, 9)]
+    ranges += [(np.flatnonzero(lengths >= k), 0, k, k) for k in range(3, 9)]
+    hashed = []
     for own, skip, size, kind in ranges:
         at = starts[own] + skip
-        hashed.append((own, segment_hashes(raw, at, at + size, EXACT_BYTES) + np.uint64(kind)))
+        ends = at + (lengths[own] if size is None else size)
+        hashed.append((own, segment_hashes(raw, at, ends, EXACT_BYTES) + np.uint64(kind)))
     return [(own, (h % np.uint64(BUCKETS)).astype(np.int64)) for own, h in hashed if len(own)]
 
 
@@ -56,7 +57,11 @@ class _Reader:
     """Words of texts in plain form, each distinct one restored once while it is cached."""
 
     def __init__(self, model: ToxicityModel):
-        self.model, self.cache = model, {}
+        self.model = model
+        self.clear()
+
+    def clear(self) -> None:
+        self.known, self.values = np.zeros(0, np.uint64), np.zeros(0)
 
     def _apart(self, data: bytes, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray):
         """Words whose letters stand apart: runs of three or more one-letter words."""
@@ -75,22 +80,26 @@ class _Reader:
         bounds = np.searchsorted(starts, sizes)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         words = [data[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        return distinct.tolist(), words, which, bounds, list(self._apart(data, starts, ends, bounds))
-
-    def scores(self, keys: list[int], words: list[bytes]) -> np.ndarray:
-        """Greatest log odds among each word's parts; 0 if none speaks for toxicity."""
-        new = [i for i, key in enumerate(keys) if key not in self.cache]
-        values = self.part_scores([plain_word(words[i], self.model.letters) for i in new])
-        self.cache.update(zip([keys[i] for i in new], values.tolist(), strict=True))
-        out = np.array([self.cache[key] for key in keys])
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        return out
+        return distinct, words, which, bounds, list(self._apart(data, starts, ends, bounds))
+
+    def scores(self, keys: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """Greatest log odds among each word's parts; 0 if none speaks for toxicity.
+
+        `keys` are the words' hashes in ascending order.
+        """
+        if len(self.known) > CACHED_WORDS:
+            self.clear()
+        at = np.searchsorted(self.known, keys)
+        new = np.flatnonzero(np.append(self.known, keys[-1:] + np.uint64(1))[at] != keys)
+        found = self.part_scores([plain_word(words[i], self.model.letters) for i in new.tolist()])
+        self.known = np.insert(self.known, at[new], keys[new])
+        self.values = np.insert(self.values, at[new], found)
+        return self.values[np.searchsorted(self.known, keys)]
 
     def part_scores(self, words: list[bytes]) -> np.ndarray:
         best = np.zeros(len(words))
         for own, buckets in word_parts(words):
-            best[own] = np.maximum(best[own], self.model.parts[buckets])
+            np.maximum.at(best, own, self.model.parts[buckets])
         return best
 
     def features(self, texts: list[bytes | None]) -> np.ndarray:
