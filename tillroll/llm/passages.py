@@ -239,8 +239,9 @@ def repeated_pieces(docs: DataFrame, least_words: int = 20, percent: int = 80) -
     clusters = connected_components(links)
     placed = (sent.select("doc_id", "at", "words", "run", "id").join(clusters, "id", "left")
               .withColumn("cluster", F.coalesce("component", "id")))
-    first = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "at")).alias("first"),
-                                          F.count("*").alias("n")).where("n > 1")
+    # Written first, so that the join below meets it by a shuffle that can split a hot cluster.
+    first = staged(placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "at")).alias("first"),
+                                                 F.count("*").alias("n")).where("n > 1"), "first-copies")
     return (placed.select("doc_id", "at", "words", "run", "cluster").join(first, "cluster")
             .where("doc_id != first.doc_id or at != first.at")
             .select("doc_id", "at", "words", "run", F.col("first.doc_id").alias("first_doc"),
