@@ -2,7 +2,8 @@
 
 Two layouts are read: column-oriented, {column: {row label: value}}, and an array of
 row objects. Values come back as text; a JSON null or a key missing for a row is null.
-A document is read whole by one task, while its rows are regrouped by a shuffle.
+A large document is read in ranges by many tasks; cells of one row are brought together by a
+shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.json_ranges import read_json_pieces
+
 RECORDS = "array<map<string,string>>"
 COLUMNS = "map<string,map<string,string>>"
 
@@ -20,39 +23,36 @@ def read_json_table(spark: SparkSession, path: str, columns: Sequence[str] | Non
                     ) -> DataFrame:
     """One row per row label (or array element) of the document(s) at `path`.
 
-    Without `columns`, the columns are the keys found, ordered by their average position
-    within the rows (so a row missing a key does not reorder the others).
+    Without `columns`, the columns are the keys found, in the order of the document; keys of row
+    objects by their average position, so a row missing a key does not reorder the others.
     A document of neither layout raises ValueError.
     """
-    docs = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_doc"), F.col("value"))
-    text = F.ltrim(F.col("value"))
+    docs = read_json_pieces(spark, path)
+    text = F.ltrim(F.col("text"))
     docs = docs.select(
-        "_doc",
-        F.when(text.startswith("["), F.from_json("value", RECORDS)).alias("_records"),
-        F.when(text.startswith("{"), F.from_json("value", COLUMNS)).alias("_columns"))
-    # The layout check, the column names and the rows all read the parsed documents;
-    # checkpoint the parse so each document is parsed once.
+        F.col("file").alias("_doc"), F.struct("start", "part").alias("_piece"),
+        F.when(text.startswith("["), F.from_json("text", RECORDS)).alias("_records"),
+        F.when(text.startswith("{"), F.from_json("text", COLUMNS)).alias("_columns"))
+    # The layout check, the column names and the rows all read the parsed pieces;
+    # checkpoint the parse so each piece is parsed once.
     if spark.sparkContext.getCheckpointDir():
         docs = docs.checkpoint(eager=True)
     bad = docs.filter(F.col("_records").isNull() & F.col("_columns").isNull()).limit(1).count()
     if bad:
         raise ValueError(f"{path}: a document is neither column-oriented nor an array of rows")
 
-    from_records = docs.select(
-        "_doc", F.posexplode("_records").alias("_row", "_cells")).select(
-        "_doc", F.col("_row").cast("string").alias("_row"), "_cells")
-    cells = (docs.select("_doc", F.posexplode("_columns").alias("_pos", "_col", "_rows"))
-                 .select("_doc", "_pos", "_col", F.explode("_rows").alias("_row", "_value")))
-    entry = F.struct(F.col("_col").alias("key"), F.col("_value").alias("value"))
+    from_records = docs.select(F.explode("_records").alias("_cells"))
+    cells = (docs.select("_doc", F.explode("_columns").alias("_col", "_rows"))
+                 .select("_doc", "_col", F.explode("_rows").alias("_row", "_value")))
     from_columns = cells.groupBy("_doc", "_row").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(
-            F.struct(F.col("_pos"), entry.alias("entry")))).getField("entry")).alias("_cells"))
-    rows = from_records.unionByName(from_columns)
+        F.map_from_entries(F.collect_list(F.struct("_col", "_value"))).alias("_cells"))
 
     if columns is None:
-        keys = (rows.select(F.posexplode(F.map_keys("_cells")).alias("_pos", "_key"))
-                    .groupBy("_key").agg(F.avg("_pos").alias("_pos"))
-                    .orderBy("_pos", "_key").collect())
-        columns = [k["_key"] for k in keys]
-    return rows.select([F.col("_cells").getItem(c).alias(c) for c in columns])
+        # A column stands in one place of its document, a key of a row object in every row.
+        first = (docs.select("_piece", F.posexplode("_columns").alias("_pos", "_key", "_rows"))
+                     .groupBy("_key").agg(F.min(F.struct("_piece", "_pos")).alias("_at")).orderBy("_at"))
+        mean = (from_records.select(F.posexplode(F.map_keys("_cells")).alias("_pos", "_key"))
+                            .groupBy("_key").agg(F.avg("_pos").alias("_at")).orderBy("_at", "_key"))
+        columns = list(dict.fromkeys(k["_key"] for k in [*first.collect(), *mean.collect()]))
+    return from_records.union(from_columns.select("_cells")).select(
+        [F.col("_cells").getItem(c).alias(c) for c in columns])
