@@ -6,7 +6,7 @@ break one are set aside instead, each with its reason, and the rest replaces the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +89,11 @@ def enforce_star_schema(spark: SparkSession, folder: str, warehouse_root: str |
     return spark.createDataFrame(report, ENFORCEMENT_SCHEMA)
 
 
-def wide_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
+def wide_sales(tables: Mapping[str, DataFrame], *more: str) -> DataFrame:
     """Every order with the attributes of its sale time, customer, card, store and product.
 
-    Dimension keys must be unique. Attributes of a missing dimension row are null.
+    Dimension keys must be unique. Attributes of a missing dimension row are null; those of a
+    dimension that `tables` lacks are left out. `more` names further columns of the orders.
     """
     attributes = {
         "dim_date_times": [parse_date(F.concat_ws("-", "year", "month", "day")).alias("sale_date"),
@@ -105,15 +106,25 @@ def wide_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     sales = tables[ORDERS_TABLE.name]
     for column, dimension, ignore_case in FOREIGN_KEYS:
-        found = tables[dimension].select(_comparable(column, ignore_case).alias("_key"),
-                                         *attributes[dimension])
-        sales = sales.join(found, _comparable(column, ignore_case) == F.col("_key"), "left").drop("_key")
-    revenue = F.col("unit_price").try_cast(MONEY) * F.col("product_quantity")
-    return sales.select(
-        "order_id", "sale_date", "sale_time", "time_period", "user_uuid", "user_country_code",
-        "card_provider", "store_code", "store_type", "store_country_code", "product_code",
-        "product_name", "category", "product_quantity", "unit_price",
-        revenue.cast("double").alias("revenue"))
+        if dimension in tables:
+            found = tables[dimension].select(_comparable(column, ignore_case).alias("_key"),
+                                             *attributes[dimension])
+            sales = sales.join(found, _comparable(column, ignore_case) == F.col("_key"), "left").drop("_key")
+    if "unit_price" in sales.columns:
+        revenue = F.col("unit_price").try_cast(MONEY) * F.col("product_quantity")
+        sales = sales.withColumn("revenue", revenue.cast("double"))
+    names = ("order_id", "sale_date", "sale_time", "time_period", "user_uuid", "user_country_code",
+             "card_provider", "store_code", "store_type", "store_country_code", "product_code",
+             "product_name", "category", "product_quantity", "unit_price", "revenue", *more)
+    return sales.select([name for name in names if name in sales.columns])
+
+
+def landed_sales(spark: SparkSession, folder: str, dimensions: Sequence[str], *more: str) -> DataFrame:
+    """The wide sales of the landed tables, with the attributes of `dimensions` only."""
+    warehouse = Warehouse.of_session(spark)
+    sources = landed_sources(spark, folder)
+    return wide_sales({t.name: accepted(judge_rows(warehouse, t, sources[t.source]))
+                       for t in WAREHOUSE_TABLES if t.name in (ORDERS_TABLE.name, *dimensions)}, *more)
 
 
 def sales_mart(spark: SparkSession, folder: str, warehouse_root: str | None = None,
