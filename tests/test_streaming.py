@@ -14,6 +14,7 @@ from tillroll.schemas import ORDERS_TABLE
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.store_api import RESPONSE_SCHEMA
 from tillroll.streaming.channel import channel_totals, stream_sales_by_channel
+from tillroll.streaming.hourly import hourly_totals, hours_of_sales, late_sales, publish_batch, published_totals, stream_hourly_sales
 from tillroll.streaming.loads import stream_load_date_times, stream_load_orders
 from tillroll.streaming.stores import upsert_stores_from_api_stream
 
@@ -91,3 +92,31 @@ def test_store_upserts_keep_the_newest_fetch_whatever_the_arrival_order(spark, s
     got = {r.store_code: r.staff_numbers for r in wh.read("dim_store_details_api").collect()}
     assert got == {"ST-1": 20, "ST-2": 9}
     assert RESPONSE_SCHEMA.startswith("store_number long")
+
+
+def test_hourly_sales_do_not_depend_on_arrival(spark, scratch_dir):
+    """Sale times made up for the test; some orders arrive long before theirs, some after."""
+    rows = made_up_orders()
+    ids = sorted({r[ORDERS.split(", ").index("date_uuid string")] for r in rows})
+    dates = [(f"{i % 24:02}:30:00", "2", "2001", str(i % 3 + 28), "Morning", d.upper()) for i, d in enumerate(ids)]
+    dates += dates[:2] + [("10:15:00", "1", "2001", "2", "Morning", ids[0]), ("99:00:00", "1", "2001", "2", "Morning", ids[0])]
+    warehouse, schemas = Warehouse(spark, f"{scratch_dir}/wh"), [spark.createDataFrame([], s).schema for s in (ORDERS, DATES)]
+    for orders, times in ((rows[:20], dates[::2]), (rows[15:], dates[1::2])):
+        arrive(spark, orders, ORDERS, f"{scratch_dir}/orders", 1)
+        arrive(spark, times, DATES, f"{scratch_dir}/dates", 1)
+        stream_hourly_sales(spark, f"{scratch_dir}/orders", schemas[0], f"{scratch_dir}/dates", schemas[1], warehouse,
+                            f"{scratch_dir}/ckpt").awaitTermination()
+    expected = hourly_totals(hours_of_sales(conform(clean_orders(spark.createDataFrame(rows, ORDERS)), ORDERS_TABLE),
+                                            clean_date_times(spark.createDataFrame(dates, DATES))))
+    assert expected.count() > 0
+    assert sorted(map(tuple, published_totals(warehouse).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_late_sales_are_listed_and_repeated_batches_change_nothing(spark, scratch_dir):
+    day = pd.Timestamp("2001-02-03").date()
+    batch = lambda *rows: spark.createDataFrame([(i, day, h, 2) for i, h in rows], "order_id long, sale_date date, hour int, product_quantity short")
+    warehouse = Warehouse(spark, scratch_dir)
+    for run, rows in (("0", [(1, 9), (2, 9)]), ("1", [(3, 9), (4, 10)]), ("1", [(3, 9), (4, 10)]), ("2", [(5, 11)])):
+        publish_batch(warehouse, batch(*rows), run)
+    assert sorted(map(tuple, published_totals(warehouse).collect())) == [(day, 9, 3, 6), (day, 10, 1, 2), (day, 11, 1, 2)]
+    assert [r.order_id for r in late_sales(warehouse).collect()] == [3]

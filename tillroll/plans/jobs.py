@@ -402,10 +402,15 @@ def load_stores_from_api(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_stores_from_api(spark: SparkSession, folder: str,
                             warehouse_root: str | None = None) -> DataFrame:
-    """The same rows, with dim_store_details replaced where its checks pass."""
-    raw, _unanswered = store_api.latest_store_rows(_api_responses(spark, folder))
+    """The same rows, with dim_store_details replaced where its checks pass.
+
+    Store numbers that never answered well are listed in `dim_store_details__unanswered`.
+    """
+    store = Warehouse.of_session(spark, warehouse_root)
+    raw, unanswered = store_api.latest_store_rows(_api_responses(spark, folder))
+    store.replace("dim_store_details__unanswered", unanswered, label=None)
     _report, rows = warehouse.load_table(
-        Warehouse.of_session(spark, warehouse_root), loads.DIM_STORE_DETAILS, raw, uuid.uuid4().hex,
+        store, loads.DIM_STORE_DETAILS, raw, uuid.uuid4().hex,
         clean=lambda stores: cleaners.clean_stores(stores, sentinels=NULL_TEXT))
     return rows
 

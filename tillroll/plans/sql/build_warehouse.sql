@@ -2,7 +2,7 @@ SELECT table_name, CAST(rows AS BIGINT) AS rows, CAST(key_violations AS BIGINT)
        CAST(type_violations AS BIGINT) AS type_violations,
        key_violations = 0 AND type_violations = 0 AS written,
        CAST(CASE WHEN table_name = 'orders_table' THEN (
-           SELECT COUNT(DISTINCT o.order_id) FROM orders_final o
+           SELECT COUNT(*) FROM orders_final o
            WHERE (o.date_uuid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dates_final d WHERE lower(d.date_uuid) = lower(o.date_uuid)))
               OR (o.user_uuid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users_final u WHERE lower(u.user_uuid) = lower(o.user_uuid)))
               OR (o.card_number IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cards_final c WHERE c.card_number = o.card_number))
