@@ -8,6 +8,7 @@ in shards of the labelled texts whose steps are averaged after each pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,8 @@ from tillroll.llm.words import ANY_CASE_BYTES, IS_SPACE, hash_words
 BITS, WIDTH = 17, 8  # 2**17 vectors of 8 numbers, 4 MB
 PART_SIZES = (3, 4, 5)
 LABELLED_ROWS = 8_000  # most labelled documents that the model is fitted on
-SHARDS, PASSES, RATE = 8, 5, 5.0
+SHARD_ROWS, PASSES, RATE = 1_000, 5, 5.0
+MOST_REPEATS = 10  # of each text within a pass; few labelled texts are read more often
 _ROOM = np.uint32(32 - BITS)
 _STEP = np.uint32(0x9E3779B1)
 _BYTES = np.where(IS_SPACE, np.uint64(1), ANY_CASE_BYTES).astype(np.uint32)
@@ -110,7 +112,7 @@ def _averaged(model: QualityModel, steps: list) -> QualityModel:
     return QualityModel(model.vectors + total / np.maximum(times, 1), model.layer + layer, model.bias + bias)
 
 
-def _one_pass(known: DataFrame, model: QualityModel, rate: float) -> QualityModel:
+def _one_pass(known: DataFrame, model: QualityModel, rate: float, repeats: int) -> QualityModel:
     """Let every shard take its steps from the same model, and average them."""
     sent = known.sparkSession.sparkContext.broadcast(model)
 
@@ -120,7 +122,8 @@ def _one_pass(known: DataFrame, model: QualityModel, rate: float) -> QualityMode
         moved = np.zeros(1 << BITS, bool)
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                moved |= descend(own, part.column("text").to_pylist(), part.column("quality").to_pylist(), rate)
+                for _ in range(repeats):
+                    moved |= descend(own, part.column("text").to_pylist(), part.column("quality").to_pylist(), rate)
         rows = np.flatnonzero(moved).astype(np.int32)
         steps = {"rows": rows, "vectors": own.vectors[rows] - start.vectors[rows],
                  "layer": own.layer - start.layer, "bias": own.bias - start.bias}
@@ -128,7 +131,7 @@ def _one_pass(known: DataFrame, model: QualityModel, rate: float) -> QualityMode
 
     steps = (known.repartition("shard").sortWithinPartitions("shard", "order").groupBy("shard")
              .applyInArrow(learn, "rows binary, vectors binary, layer binary, bias binary"))
-    moved = _averaged(model, steps.collect())  # SHARDS rows, none larger than the model
+    moved = _averaged(model, steps.collect())  # a row per shard, none larger than the model
     sent.destroy()
     return moved
 
@@ -146,11 +149,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROW
               .orderBy("order", "doc_id").limit(max_rows))
     known = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
         F.broadcast(chosen), "doc_id")  # max_rows small rows
-    known = staged(known.select("text", "quality", "order", F.expr(f"pmod(order, {SHARDS})").alias("shard")),
-                   "labelled")
+    known = staged(known.select("text", "quality", "order"), "labelled")
+    rows = max(known.count(), 1)
+    known = known.withColumn("shard", F.expr(f"pmod(order, {math.ceil(rows / SHARD_ROWS)})"))
+    repeats = min(max(LABELLED_ROWS // rows, 1), MOST_REPEATS)
     model = QualityModel.untrained()
     for i in range(PASSES):
-        model = _one_pass(known, model, RATE * (1 - i / PASSES))
+        model = _one_pass(known, model, RATE * (1 - i / PASSES), repeats)
     return model
 
 
