@@ -1,5 +1,6 @@
 """Mixing, sharding, toxicity, line quality, URL rules and nearest neighbours on small rows."""
 
+import itertools
 import random
 import time
 import zlib
@@ -50,6 +51,42 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(docs.limit(0), F.col("words"), F.array("source")).count() == 0
 
 
+def test_mix_and_verdicts_keep_callers_columns(spark):
+    """Extra columns named like those that the operators use inside."""
+    names = ["slot", "fine", "pattern", "row", "words", "before", "amount", "early", "extra", "full", "closing_id",
+             "slot_cut", "fine_cut", "domain", "suffix", "blocked", "fit", "key", "level0", "page", "a", "b", "bad"]
+    rows = [(i, f"http://h{i % 3}.org/{i}", ["x", None][i % 2], i % 7, *[f"{n}{i}" for n in names]) for i in range(60)]
+    table = spark.createDataFrame(rows, ["doc_id", "url", "source", "size_given", *names])
+    mixed = mix_sources(table, F.col("size_given"), F.array("source"))
+    assert mixed.columns == [*table.columns, "size", "source_size", "target", "copies", "taken"]
+    judged = judge_urls(table, table.select("url", F.lit(0).alias("bad"), "domain"))
+    assert judged.columns == [*table.columns, "host", "path", "rule", "verdict"]
+    for result in (mixed, judged):
+        assert sorted(tuple(r)[:len(rows[0])] for r in result.collect()) == rows
+
+
+def test_flow_repeats_as_little_as_the_best_of_all_flows():
+    """Every way to share out small patterns is tried; repetition costs grow with each copy."""
+    rng = random.Random(5)
+    def worth(patterns, flow):
+        """Words given, then as few of them as can be that are copies."""
+        totals = {p: sum(own.values()) for p, own in flow.items()}
+        return sum(totals.values()), -sum(max(0, totals[p] - n) for p, n in patterns.items())
+
+    def allowed(flow, quotas):
+        return all(sum(own.get(s, 0) for own in flow.values()) <= quota for s, quota in quotas.items())
+
+    for _ in range(30):
+        patterns = {p: rng.randint(0, 3) for p in (("a",), ("a", "b"), ("b", "c"))}
+        quotas = {s: rng.randint(0, 4) for s in "abc"}
+        ways = [[dict(zip(p, own, strict=True)) for own in itertools.product(range(2 * n + 1), repeat=len(p))
+                 if sum(own) <= 2 * n] for p, n in patterns.items()]
+        flows = (dict(zip(patterns, way, strict=True)) for way in itertools.product(*ways))
+        flow = route_words(patterns, quotas, copies=2)
+        assert allowed(flow, quotas)
+        assert worth(patterns, flow) == max(worth(patterns, f) for f in flows if allowed(f, quotas))
+
+
 def test_differencing_balances_and_keeps_every_part():
     sizes = [8, 7, 6, 5, 4]
     loads, content = difference([([n, 0], None) for n in sizes], 2)

@@ -123,15 +123,18 @@ def mix_sources(docs: DataFrame, size: Column, sources: Column, share: float = 1
     last, get `weights` in turn and share `share` times all words; no source is asked for
     more than `copies` times what it has. Adds size, source_size, target (both of its first
     source), copies and taken (words taken, copies counted), replacing columns of those
-    names. Documents without words are taken no times. The same input gives the same result.
+    names; all others pass through. Documents without words, or with no source in the array, are
+    taken no times. The same input gives the same result.
 
     Only one row per membership pattern reaches the driver.
     """
     added = ("size", "source_size", "target", "copies", "taken")
-    base = docs.drop(*added)
+    kept = [c for c in docs.columns if c not in added]
     marks = F.array_sort(F.array_distinct(F.transform(
         sources, lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("~")))))  # "~" sorts last
-    rows = base.withColumns({"size": size.cast("long"), "pattern": marks})
+    # The caller's columns travel in one struct, so that none meets a column of the same name here.
+    rows = docs.select("doc_id", F.coalesce(size.cast("long"), F.lit(0)).alias("size"), marks.alias("pattern"),
+                       F.struct(*kept).alias("row"))
     known = {tuple(r.pattern): r.words for r in rows.groupBy("pattern").agg(
         F.sum("size").alias("words")).collect() if r.pattern}
     names = sorted({s for p in known for s in p})
@@ -152,7 +155,7 @@ def mix_sources(docs: DataFrame, size: Column, sources: Column, share: float = 1
     return (marked.join(F.broadcast(plan.drop("amount")), "pattern", "left")
             .withColumn("copies", F.expr("if(size > 0, full + int(extra), 0)"))
             .withColumn("taken", F.expr("size * copies"))
-            .select(*base.columns, *added))
+            .select("row.*", *added))
 
 
 WORD_COUNT = "size(regexp_extract_all(coalesce(text, ''), '[^\\\\x20\\\\x09-\\\\x0D]+', 0))"

@@ -89,7 +89,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, str], ...] = RULES,
                most_bad: float = 0.5, errors: float = 1.645,
                suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
-    """Add host, path, rule and verdict to every page; other columns of those names go.
+    """Add host, path, rule and verdict to every page, replacing columns of those names only.
 
     pages: url; outcomes: url and bad (0 or 1) of labelled pages. The longest fitting rule
     decides. Elsewhere a page is blocked if its host's share of bad pages exceeds
@@ -98,8 +98,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, st
     have an empty host. Only urls are aggregated, so page bodies are never read or moved.
     """
     added = ("host", "path", "rule", "verdict")
-    parts = with_url_parts(pages.drop(*added, "domain", "suffix"), suffixes)
-    judged = staged(host_reputation(with_url_parts(outcomes.where("bad is not null"), suffixes)).select(
+    # The caller's other columns travel in one struct, so that none meets a column of the same name here.
+    kept = [c for c in pages.columns if c not in added]
+    parts = with_url_parts(pages.select("url", F.struct(*(c for c in kept if c != "url")).alias("page")), suffixes)
+    known = outcomes.where("bad is not null").select("url", "bad")
+    judged = staged(host_reputation(with_url_parts(known, suffixes)).select(
         "host", F.expr(f"a / (a + b) - {errors} * sqrt(a * b / (pow(a + b, 2) * (a + b + 1))) "
                        f"> {most_bad}").alias("bad_host")), "judged-hosts")
     # Verdicts per distinct host first, so that a host with very many pages is looked up once.
@@ -111,7 +114,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, st
     return (parts.join(blocked, "host", "left").withColumn("fit", _fitting_rule(rules))
             .withColumns({"rule": F.col("fit.rule"),
                           "verdict": F.coalesce("fit.verdict", F.expr("if(blocked, 'block', 'allow')"))})
-            .select(*(c for c in parts.columns if c not in (*added, "domain", "suffix")), *added))
+            .select(*(c if c == "url" else F.col(f"page.`{c}`") for c in kept), *added))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
