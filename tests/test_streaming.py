@@ -15,6 +15,7 @@ from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.store_api import RESPONSE_SCHEMA
 from tillroll.streaming.channel import channel_totals, stream_sales_by_channel
 from tillroll.streaming.hourly import hourly_totals, hours_of_sales, late_sales, publish_batch, published_totals, stream_hourly_sales
+from tillroll.streaming.lapsed import announced_lapses, lapsed_customers, merge_sales, stream_lapsed_customers
 from tillroll.streaming.loads import stream_load_date_times, stream_load_orders
 from tillroll.streaming.stores import upsert_stores_from_api_stream
 
@@ -120,3 +121,43 @@ def test_late_sales_are_listed_and_repeated_batches_change_nothing(spark, scratc
         publish_batch(warehouse, batch(*rows), run)
     assert sorted(map(tuple, published_totals(warehouse).collect())) == [(day, 9, 3, 6), (day, 10, 1, 2), (day, 11, 1, 2)]
     assert [r.order_id for r in late_sales(warehouse).collect()] == [3]
+
+
+def test_lapses_are_announced_once_and_corrected_by_late_sales(spark, scratch_dir):
+    """Customers and dates made up for the test."""
+    warehouse = Warehouse(spark, scratch_dir)
+    batches = [("0", [("ann", "2001-01-01"), ("bob", "2001-01-01"), ("cem", "2001-01-11")]),
+               ("1", [("dee", "2001-01-12")]),                        # ann and bob lapse, cem not yet
+               ("1", [("dee", "2001-01-12")]),                        # repeated after a restart
+               ("2", [("ann", "2000-06-01"), ("bob", "2001-01-05")]),  # late: ann's is older, bob's newer
+               ("3", [("dee", "2001-01-16")])]                        # bob lapses again
+    seen = []
+    for run, rows in batches:
+        sales = spark.createDataFrame(rows, "user_uuid string, day string").selectExpr("user_uuid", "date(day) as sale_date")
+        merge_sales(warehouse, sales, run, days=10)
+        seen.append(sorted((r.user_uuid, r.silent_days) for r in lapsed_customers(warehouse).collect()))
+    assert seen == [[], [("ann", 11), ("bob", 11)], [("ann", 11), ("bob", 11)], [("ann", 11)], [("ann", 15), ("bob", 11)]]
+    assert sorted((r.user_uuid, str(r.last_sale)) for r in announced_lapses(warehouse).collect()) == [
+        ("ann", "2001-01-01"), ("bob", "2001-01-01"), ("bob", "2001-01-05")]
+
+
+def test_lapsed_customers_do_not_depend_on_arrival(spark, scratch_dir):
+    """Orders made up for the test; half of them arrive before their sale times, half after."""
+    users = [UUID_A[:-1] + str(i) for i in range(8)]
+    sale = lambda i: UUID_A[:-2] + f"{i:02}"
+    rows = [order(i, i, uuid=users[i % 8], date_uuid=sale(i)) for i in range(24)]
+    dates = [("10:00:00", str(i % 12 + 1), str(2001 + i % 8 // 3), "5", "Morning", sale(i).upper()) for i in range(22)]
+    warehouse, schemas = Warehouse(spark, f"{scratch_dir}/wh"), [spark.createDataFrame([], s).schema for s in (ORDERS, DATES)]
+    for orders, times in ((rows[:12], dates[12:]), (rows[8:], dates[:14])):
+        arrive(spark, orders, ORDERS, f"{scratch_dir}/orders", 1)
+        arrive(spark, times, DATES, f"{scratch_dir}/dates", 1)
+        stream_lapsed_customers(spark, f"{scratch_dir}/orders", schemas[0], f"{scratch_dir}/dates", schemas[1], warehouse,
+                                f"{scratch_dir}/ckpt").awaitTermination()
+    last = {}
+    for i in range(22):
+        day = pd.Timestamp(int(dates[i][2]), int(dates[i][1]), 5).date()
+        last[users[i % 8]] = max(day, last.get(users[i % 8], day))
+    present = max(last.values())
+    expected = [(u, d, (present - d).days) for u, d in last.items() if (present - d).days > 365]
+    assert expected and sorted(map(tuple, lapsed_customers(warehouse).collect())) == sorted(expected)
+    assert announced_lapses(warehouse).select("user_uuid").distinct().count() >= len(expected)
