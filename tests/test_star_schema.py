@@ -80,3 +80,12 @@ def test_sales_mart_holds_each_sale_once_with_its_attributes(spark, enforced, sc
     # The table is split by month, so a report on one month reads that month only.
     plan = Warehouse(spark, scratch_dir).read("sales_mart").where("sale_year = 2005 and sale_month = 3")
     assert "PartitionFilters: [isnotnull(sale_year" in plan._jdf.queryExecution().toString()
+
+
+def test_few_shared_keys_are_sent_to_the_rows(spark, scratch_dir):
+    """Orders made up for the test; the rows themselves are neither moved nor written again."""
+    raw = spark.createDataFrame([order(i, i) for i in range(50)] + [order(7, 90, qty=9)], ORDERS)
+    judged = judge_rows(Warehouse(spark, scratch_dir), ORDERS_TABLE, raw)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r.order_id for r in judged.where("_reason = 'key'").collect()] == [7, 7]

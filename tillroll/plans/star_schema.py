@@ -40,12 +40,14 @@ def judge_rows(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame) -> D
     merged = stage(warehouse, f"{table.name}-distinct",
                    typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_copies")))
     key = _comparable(table.key, dict(table.types)[table.key] == "uuid")
-    shared = (merged.where("not _misfit").groupBy(key.alias("_shared")).count()
-                    .where("count > 1").select("_shared"))
+    # Written first, so that its size is known and a short list is sent to the rows, not they to it.
+    shared = stage(warehouse, f"{table.name}-shared",
+                   merged.where("not _misfit").groupBy(key.alias("_shared")).count()
+                         .where("count > 1").select("_shared"))
     reason = (F.when(F.col("_misfit"), "type")
                .when(F.col(table.key).isNull() | F.col("_shared").isNotNull(), "key"))
-    judged = merged.join(shared, key == F.col("_shared"), "left").withColumn("_reason", reason)
-    return stage(warehouse, f"{table.name}-judged", judged.drop("_misfit", "_shared"))
+    return (merged.join(shared, key == F.col("_shared"), "left").withColumn("_reason", reason)
+                  .drop("_misfit", "_shared"))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
