@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import constraints, loads
 from tillroll.plans.star_schema import enforce_star_schema, judge_rows, sales_mart
-from tillroll.schemas import FOREIGN_KEYS, ORDERS_TABLE, WAREHOUSE_TABLES
+from tillroll.plans.warehouse import split_by_key
+from tillroll.schemas import DIM_CARD_DETAILS, FOREIGN_KEYS, ORDERS_TABLE, WAREHOUSE_TABLES
 from tillroll.sinks.warehouse import Warehouse
 from tests.rows import ORDERS, order
 
@@ -89,3 +90,14 @@ def test_few_shared_keys_are_sent_to_the_rows(spark, scratch_dir):
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert [r.order_id for r in judged.where("_reason = 'key'").collect()] == [7, 7]
+
+
+def test_rows_with_a_key_of_their_own_are_not_moved(spark, scratch_dir):
+    """Orders and cards made up for the test; no row is compared whose key no other row holds."""
+    warehouse = Warehouse(spark, scratch_dir)
+    raw = spark.createDataFrame([order(i, i) for i in range(50)] + [order(7, 90, qty=9)], ORDERS)
+    alone, sharing = split_by_key(warehouse, ORDERS_TABLE, raw)
+    assert "Exchange hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+    assert alone.count() == 49 and [r.level_0 for r in sharing.collect()] == [7, 7]
+    cards = spark.createDataFrame([("??12",), ("12",), ("1?2",), (None,), (None,)], "card_number string")
+    assert [r.card_number for r in split_by_key(warehouse, DIM_CARD_DETAILS, cards)[0].collect()] == ["1?2"]

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.text import strip_leading_marks
 from tillroll.operators.cleaners import (
     clean_cards,
     clean_date_times,
@@ -44,9 +46,22 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 TABLES_BY_NAME = {t.name: t for t in WAREHOUSE_TABLES}
 
 
-def clean_source(table: WarehouseTable, raw: DataFrame) -> DataFrame:
-    """Cleaned rows of `table` from its raw source rows, before type conversion."""
-    return CLEANERS[table.name](raw)
+def clean_source(table: WarehouseTable, raw: DataFrame, unique: bool = False) -> DataFrame:
+    """Cleaned rows of `table` from its raw source rows, before type conversion.
+
+    With `unique`, the raw rows are known to hold no copies.
+    """
+    return CLEANERS[table.name](raw, unique=unique)
+
+
+def source_key_hash(table: WarehouseTable) -> Column:
+    """A number that raw rows of `table` have in common if they hold the same primary key.
+
+    Case and leading marks of a key are ignored, as cleaning and key checks do, so rows with
+    a number of their own share neither their key nor all of their values with another row.
+    """
+    key = "level_0" if table is ORDERS_TABLE else table.key
+    return F.xxhash64(F.lower(strip_leading_marks(F.col(key).cast("string"))))
 
 
 def load_rows(table: WarehouseTable, raw: DataFrame) -> DataFrame:

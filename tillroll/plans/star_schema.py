@@ -15,7 +15,7 @@ from tillroll.functions.dates import parse_date
 from tillroll.plans.constraints import ORPHAN_FLAGS, conform, orphan_orders, type_violation_rows
 from tillroll.plans.loads import clean_source, landed_sources
 from tillroll.plans.reports import MONEY
-from tillroll.plans.warehouse import stage
+from tillroll.plans.warehouse import split_by_key, stage
 from tillroll.schemas import FOREIGN_KEYS, ORDERS_TABLE, WAREHOUSE_TABLES, WarehouseTable
 from tillroll.sinks.warehouse import Warehouse
 
@@ -32,22 +32,25 @@ def judge_rows(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame) -> D
 
     The reason is `type` for a row with a value that does not fit its declared type, else
     `key` for a null primary key or one shared with another row of fitting types, else null.
-    Keys are counted before they meet the rows again, so a key that many rows share is
-    merged by partial aggregation.
+    Only rows that share a key are compared; of these, keys are counted before they meet the
+    rows again, so a key that many rows share is merged by partial aggregation.
     """
-    cleaned = clean_source(table, raw)
-    typed = conform(cleaned.withColumn("_misfit", type_violation_rows(cleaned, table)), table)
+    def typed(rows: DataFrame, unique: bool) -> DataFrame:
+        cleaned = clean_source(table, rows, unique)
+        return conform(cleaned.withColumn("_misfit", type_violation_rows(cleaned, table)), table)
+
+    alone, sharing = split_by_key(warehouse, table, raw)
+    alone, sharing = typed(alone, True), typed(sharing, False)
     merged = stage(warehouse, f"{table.name}-distinct",
-                   typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_copies")))
+                   sharing.groupBy(*sharing.columns).agg(F.count(F.lit(1)).alias("_copies")))
     key = _comparable(table.key, dict(table.types)[table.key] == "uuid")
-    # Written first, so that its size is known and a short list is sent to the rows, not they to it.
-    shared = stage(warehouse, f"{table.name}-shared",
-                   merged.where("not _misfit").groupBy(key.alias("_shared")).count()
-                         .where("count > 1").select("_shared"))
-    reason = (F.when(F.col("_misfit"), "type")
-               .when(F.col(table.key).isNull() | F.col("_shared").isNotNull(), "key"))
-    return (merged.join(shared, key == F.col("_shared"), "left").withColumn("_reason", reason)
-                  .drop("_misfit", "_shared"))
+    repeated = (merged.where("not _misfit").groupBy(key.alias("_repeated")).count()
+                      .where("count > 1").select("_repeated"))
+    rows = alone.withColumns({"_copies": F.lit(1).cast("long"), "_repeated": F.lit(False)}).union(
+        merged.join(repeated, key == F.col("_repeated"), "left")
+              .withColumn("_repeated", F.col("_repeated").isNotNull()))
+    reason = F.when(F.col("_misfit"), "type").when(F.col(table.key).isNull() | F.col("_repeated"), "key")
+    return rows.withColumn("_reason", reason).drop("_misfit", "_repeated")
 
 
 def accepted(judged: DataFrame) -> DataFrame:

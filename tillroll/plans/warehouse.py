@@ -26,12 +26,15 @@ from tillroll.plans.constraints import (
     type_check_counts,
     type_violation_rows,
 )
-from tillroll.plans.loads import clean_source, landed_sources
+from tillroll.plans.loads import clean_source, landed_sources, source_key_hash
 from tillroll.schemas import WAREHOUSE_TABLES, WarehouseTable
 from tillroll.session import scratch_path
 from tillroll.sinks.warehouse import Warehouse, content_fingerprint
 from tillroll.sources.landing import read_landed
 
+# Lists of up to so many numbers (16 MB) are sent to the rows instead of the rows to them.
+MOST_SENT_KEYS = 2_000_000
+
 REPORT_SCHEMA = ("table_name string, rows long, key_violations long, type_violations long, "
                  "written boolean, fk_violations long")
 
@@ -69,6 +72,20 @@ def stage(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def split_by_key(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw rows of `table` that have a primary key to themselves, and those that share one.
+
+    Only the second can hold copies and repeated keys. Finding them moves one number per row,
+    so the first, mostly nearly all, need not be moved or written to be compared.
+    """
+    key = source_key_hash(table)
+    shared = stage(warehouse, f"{table.name}-shared", raw.groupBy(key.alias("_shared")).count()
+                   .where("count > 1").select("_shared"))
+    if shared.count() <= MOST_SENT_KEYS:
+        shared = F.broadcast(shared)
+    return tuple(raw.join(shared, key == F.col("_shared"), how) for how in ("left_anti", "left_semi"))
+
+
 def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_id: str,
                clean: Callable[[DataFrame], DataFrame] | None = None) -> tuple[dict, DataFrame]:
     """Clean, check and (when clean) replace one table; returns its report and rows.
