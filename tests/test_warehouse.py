@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import ORDERS, order
 from tillroll.plans import jobs
-from tillroll.plans.loads import landed_sources
-from tillroll.plans.warehouse import build_warehouse
-from tillroll.schemas import WAREHOUSE_TABLES
+from tillroll.plans.loads import clean_source, landed_sources
+from tillroll.plans.warehouse import build_warehouse, stage_cleaned
+from tillroll.schemas import ORDERS_TABLE, WAREHOUSE_TABLES
 from tillroll.sinks.warehouse import KeyViolation, Warehouse
 
 
@@ -146,3 +147,11 @@ def test_commits_rise_when_the_clock_runs_backwards(spark, scratch_dir, monkeypa
     monkeypatch.setattr("time.time", lambda: 1.0)
     house.commit("t", house.write_version("t", spark.range(2)), "b", 2)
     assert house.read("t").count() == 2
+
+
+def test_cleaning_in_two_parts_equals_cleaning_at_once(spark, scratch_dir):
+    """Orders made up for the test: copies, an id held by two orders, and orders of their own."""
+    raw = spark.createDataFrame([order(i, i) for i in range(20)] + [order(3, 3), order(4, 90), order(5, 91, store="NULL")], ORDERS)
+    alone, sharing = stage_cleaned(Warehouse(spark, scratch_dir), ORDERS_TABLE, raw)
+    assert sorted(r.order_id for r in sharing.collect()) == [3, 4, 4, 5]
+    assert sorted(map(tuple, alone.union(sharing).collect())) == sorted(map(tuple, clean_source(ORDERS_TABLE, raw).collect()))

@@ -184,7 +184,8 @@ def orphan_orders(orders: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFra
     many orders.
     """
     flagged = orders.select("order_id", *[c for c, _ in ORPHAN_FLAGS])
-    for (column, dim_name, ignore_case), (_, flag) in zip(FOREIGN_KEYS, ORPHAN_FLAGS):
+    # Short dimensions come last in the list and first here: each join sheds a column of the orders.
+    for (column, dim_name, ignore_case), (_, flag) in reversed(list(zip(FOREIGN_KEYS, ORPHAN_FLAGS))):
         def key(c: Column) -> Column:
             return F.lower(c) if ignore_case else c
         keys = (loaded[dim_name].select(key(F.col(column)).alias("_ref"))

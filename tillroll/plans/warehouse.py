@@ -39,22 +39,11 @@ REPORT_SCHEMA = ("table_name string, rows long, key_violations long, type_violat
                  "written boolean, fk_violations long")
 
 
-def _table_stats(cleaned: DataFrame, table: WarehouseTable) -> dict:
-    """rows, key_violations and type_violations of cleaned rows in one job.
-
-    Rows are first counted per key (a partial aggregate, safe for hot keys), then
-    summed.
-    """
-    per_key = (cleaned.select(F.col(table.key).alias("_key"),
-                              type_violation_rows(cleaned, table).alias("_bad"))
-                      .groupBy("_key")
-                      .agg(F.count(F.lit(1)).alias("_n"), F.count_if("_bad").alias("_bad")))
-    dup = (F.col("_n") > 1) | F.col("_key").isNull()
-    stats = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(dup, F.col("_n"))), F.lit(0)).alias("key_violations"),
-        F.coalesce(F.sum("_bad"), F.lit(0)).alias("type_violations")).first()
-    return {k: int(stats[k]) for k in ("rows", "key_violations", "type_violations")}
+def _table_stats(cleaned: DataFrame, duplicates: DataFrame, table: WarehouseTable) -> dict:
+    """rows, key_violations and type_violations of cleaned rows, given their `duplicate_keys`."""
+    stats = cleaned.agg(F.count("*").alias("rows"), F.count_if(type_violation_rows(cleaned, table)).alias("bad")).first()
+    return {"rows": stats["rows"], "key_violations": duplicates.agg(F.coalesce(F.sum("occurrences"), F.lit(0))).first()[0],
+            "type_violations": stats["bad"]}
 
 
 def stage(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
@@ -86,6 +75,13 @@ def split_by_key(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame) ->
     return tuple(raw.join(shared, key == F.col("_shared"), how) for how in ("left_anti", "left_semi"))
 
 
+def stage_cleaned(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows of `table`, written once: those with a key to themselves, and the others."""
+    alone, sharing = split_by_key(warehouse, table, raw)
+    return (stage(warehouse, table.name, clean_source(table, alone, unique=True)),
+            stage(warehouse, f"{table.name}-sharing", clean_source(table, sharing)))
+
+
 def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_id: str,
                clean: Callable[[DataFrame], DataFrame] | None = None) -> tuple[dict, DataFrame]:
     """Clean, check and (when clean) replace one table; returns its report and rows.
@@ -101,9 +97,14 @@ def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_
                   "type_violations": done.type_violations, "written": True}
         return report, warehouse.read_version(table.name, done)
 
-    cleaned = stage(warehouse, table.name, clean(raw) if clean else clean_source(table, raw))
-    stats = _table_stats(cleaned, table)
-    record_violations(warehouse, table, cleaned, run_id)
+    if clean:
+        cleaned = suspects = stage(warehouse, table.name, clean(raw))
+    else:
+        alone, sharing = stage_cleaned(warehouse, table, raw)
+        cleaned, suspects = alone.union(sharing), sharing.union(alone.where(F.col(table.key).isNull()))
+    duplicates = stage(warehouse, f"{table.name}-duplicates", duplicate_keys(suspects, table.name, table.key))
+    stats = _table_stats(cleaned, duplicates, table)
+    record_violations(warehouse, table, cleaned, duplicates, run_id)
     rows = conform(cleaned, table)
     written = stats["key_violations"] == 0 and stats["type_violations"] == 0
     if written:
@@ -124,10 +125,9 @@ def violations_table(table_name: str, check: str) -> str:
 
 
 def record_violations(warehouse: Warehouse, table: WarehouseTable, cleaned: DataFrame,
-                      run_id: str) -> None:
+                      duplicates: DataFrame, run_id: str) -> None:
     """Write the violating keys and the per-column type violations of one table."""
-    warehouse.replace_if_changed(violations_table(table.name, "key"),
-                                 duplicate_keys(cleaned, table.name, table.key), run_id)
+    warehouse.replace_if_changed(violations_table(table.name, "key"), duplicates, run_id)
     counts = type_check_counts(cleaned, table).filter(F.col("violations") > 0)
     warehouse.replace_if_changed(violations_table(table.name, "type"), counts, run_id)
 
@@ -152,8 +152,8 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame],
     fk_violations = 0
     if len(loaded) == len(WAREHOUSE_TABLES):
         orphans = violations_table("orders_table", "foreign_key")
-        warehouse.replace_if_changed(orphans, orphan_orders(loaded["orders_table"], loaded),
-                                     run_id)
+        found = stage(warehouse, "orphans", orphan_orders(loaded["orders_table"], loaded))  # read twice
+        warehouse.replace_if_changed(orphans, found, run_id)
         fk_violations = warehouse.current(orphans).rows
     out = [(r["table_name"], r["rows"], r["key_violations"], r["type_violations"],
             r["written"], fk_violations if r["table_name"] == "orders_table" else 0)
