@@ -80,6 +80,9 @@ def enforce_star_schema(spark: SparkSession, folder: str, warehouse_root: str |
     warehouse = Warehouse.of_session(spark, warehouse_root)
     sources = landed_sources(spark, folder)
     judged = {t.name: judge_rows(warehouse, t, sources[t.source]) for t in WAREHOUSE_TABLES}
+    for t in WAREHOUSE_TABLES:
+        if t is not ORDERS_TABLE:  # read for the keys, both tables and the counts
+            judged[t.name] = stage(warehouse, f"{t.name}-judged", judged[t.name])
     judged[ORDERS_TABLE.name] = stage(warehouse, "orders-references", judge_references(judged))
     report = []
     for name, rows in judged.items():
