@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import ORDERS, order
-from tillroll.plans import jobs
+from tillroll.plans import jobs, warehouse
 from tillroll.plans.loads import clean_source, landed_sources
 from tillroll.plans.warehouse import build_warehouse, stage_cleaned
 from tillroll.schemas import ORDERS_TABLE, WAREHOUSE_TABLES
@@ -155,3 +155,10 @@ def test_cleaning_in_two_parts_equals_cleaning_at_once(spark, scratch_dir):
     alone, sharing = stage_cleaned(Warehouse(spark, scratch_dir), ORDERS_TABLE, raw)
     assert sorted(r.order_id for r in sharing.collect()) == [3, 4, 4, 5]
     assert sorted(map(tuple, alone.union(sharing).collect())) == sorted(map(tuple, clean_source(ORDERS_TABLE, raw).collect()))
+
+
+def test_exported_reports_share_tables_cleaned_once(spark, small_folder, scratch_dir, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(warehouse, "stage_cleaned", lambda store, table, raw: cleaned.append(table.name) or stage_cleaned(store, table, raw))
+    assert jobs.export_reports_csv(spark, small_folder, scratch_dir + "/reports").count() == len(jobs.EXPORTED_REPORTS)
+    assert sorted(cleaned) == ["dim_date_times", "dim_products", "dim_store_details", "orders_table"]
