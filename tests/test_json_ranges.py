@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tillroll.sources import json_table
 from tillroll.sources.json_ranges import read_json_pieces
 from tillroll.sources.json_table import read_json_table
 
@@ -47,3 +48,14 @@ def test_many_documents_of_both_layouts(spark, scratch_dir, small_ranges):
         Path(f"{scratch_dir}/{i}.json").write_text(json.dumps(table))
     found = read_json_table(spark, scratch_dir)
     assert sorted(map(tuple, found.collect())) == sorted((f"{i}-{j}", str(j)) for i in range(12) for j in range(i * 20))
+
+
+def test_rows_are_put_together_in_parts_that_grow_in_number(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(json_table, "TEXT_PER_TASK", 1000, raising=False)
+    rows = made_up_table(900)
+    text = json.dumps({c: {str(i): r[c] for i, r in enumerate(rows) if i % 9 or c == "first"} for c in rows[0]})
+    Path(f"{scratch_dir}/doc.json").write_text(text)
+    found = read_json_table(spark, scratch_dir)
+    assert found.rdd.getNumPartitions() >= len(text) // 1000
+    expected = [tuple(v if i % 9 or c == "first" else None for c, v in r.items()) for i, r in enumerate(rows)]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
