@@ -59,3 +59,14 @@ def test_rows_are_put_together_in_parts_that_grow_in_number(spark, scratch_dir,
     assert found.rdd.getNumPartitions() >= len(text) // 1000
     expected = [tuple(v if i % 9 or c == "first" else None for c, v in r.items()) for i, r in enumerate(rows)]
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_cells_carry_the_number_of_their_document(spark, scratch_dir, small_ranges):
+    """Documents that use the same row labels keep their rows apart, null and missing cells included."""
+    for name in ("one", "two", "three"):
+        table = {"a": {str(i): f"{name} {i}" for i in range(200)}, "b": {str(i): None if i % 3 else name for i in range(150)}}
+        Path(f"{scratch_dir}/{name}.json").write_text(json.dumps(table))
+    pieces = read_json_pieces(spark, scratch_dir)
+    assert {r.document for r in pieces.select("document").distinct().collect()} == {0, 1, 2}
+    expected = [(f"{n} {i}", n if i < 150 and i % 3 == 0 else None) for n in ("one", "two", "three") for i in range(200)]
+    assert sorted(map(tuple, read_json_table(spark, scratch_dir).collect()), key=repr) == sorted(expected, key=repr)

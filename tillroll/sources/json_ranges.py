source_json_columns: keep a number instead of the file's path beside each cell

Symptom: reading a column-oriented JSON document spills to disk while its cells are put into rows.
Evidence: every cell carried the path of its document, much longer than most cells, through the shuffle and twice through the sort behind it. A 173 MB document read in a 1.5 GB heap with six tasks spilled 140 MB there.
Fix: documents are numbered where their ranges are listed, and cells carry that number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2413 -> 2212 s, shuffle 3.32 -> 2.75 GB, spill 3.41 -> 0.09 GB, read 4.46 -> 4.46 GB, longest task 70 -> 74 s, peak JVM execution memory of a task 436 -> 772 MB; at 6 GB of input CPU 15160 -> 12471 s, shuffle 19.58 -> 16.74 GB, spill 22.10 -> 0.18 GB, read 27.46 -> 27.46 GB, longest task 160 -> 151 s, peak JVM execution memory of a task 470 -> 772 MB; with hot keys, at 1 GB of input CPU 2727 -> 2382 s, shuffle 3.34 -> 2.77 GB, spill 3.67 -> 0.09 GB, read 4.49 -> 4.49 GB, longest task 78 -> 73 s, peak JVM execution memory of a task 436 -> 906 MB.

@@ -166,7 +166,8 @@ def _put_together(ranges: list, states: dict) -> tuple[list, list]:
 def read_json_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The document(s) at `path` as pieces that are JSON documents of the same layout.
 
-    Returns file, start and part, which order the pieces, and text. Documents are tables:
+    Returns document (a number, which takes less room beside each cell than a path), start and
+    part, which order the pieces, and text. Documents are tables:
     {column: {row label: value}} or arrays of row objects. Every range of a document is read by
     a task of its own; one short row per range goes through the driver.
     """
@@ -196,9 +197,11 @@ def read_json_pieces(spark: SparkSession, path: str) -> DataFrame:
         found = found.checkpoint()  # read twice below
     between, columns = _put_together(found.where("part is null").collect(), states)
     layouts = {key: state[2] for key, state in states.items()}
-    opened = spark.createDataFrame([(*c, layouts[c[:2]]) for c in columns], "file string, start long, first string, layout string")
+    documents = {file: i for i, file in enumerate(sorted({file for file, _ in states}))}
+    opened = spark.createDataFrame([(*c, layouts[c[:2]], documents[c[0]]) for c in columns],
+                                   "file string, start long, first string, layout string, document int")
     whole = F.when(F.col("layout") == "{", F.concat(F.lit('{"'), F.coalesce("column", "first"), F.lit('":{'), "text", F.lit("}}"))
                    ).otherwise(F.concat(F.lit("["), "text", F.lit("]")))
     return found.where("part is not null").join(F.broadcast(opened), ["file", "start"]).select(
-        "file", "start", "part", whole.alias("text")).union(
-        spark.createDataFrame([(f, s, 0, t) for f, s, t in between], "file string, start long, part int, text string"))
+        "document", "start", "part", whole.alias("text")).union(
+        spark.createDataFrame([(documents[f], s, 0, t) for f, s, t in between], "document int, start long, part int, text string"))

@@ -33,7 +33,7 @@ def read_json_table(spark: SparkSession, path: str, columns: Sequence[str] | Non
     docs = read_json_pieces(spark, path)
     text = F.ltrim(F.col("text"))
     docs = docs.select(
-        F.col("file").alias("_doc"), F.struct("start", "part").alias("_piece"),
+        F.col("document").alias("_doc"), F.struct("start", "part").alias("_piece"),
         F.when(text.startswith("["), F.from_json("text", RECORDS)).alias("_records"),
         F.when(text.startswith("{"), F.from_json("text", COLUMNS)).alias("_columns"),
         F.length("text").alias("_length"))
