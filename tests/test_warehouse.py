@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.rows import ORDERS, order
 from tillroll.plans import jobs, warehouse
 from tillroll.plans.loads import clean_source, landed_sources
-from tillroll.plans.warehouse import build_warehouse, stage_cleaned
+from tillroll.plans.warehouse import build_warehouse, load_table, stage_cleaned
 from tillroll.schemas import ORDERS_TABLE, WAREHOUSE_TABLES
 from tillroll.sinks.warehouse import KeyViolation, Warehouse
 
@@ -162,3 +162,19 @@ def test_exported_reports_share_tables_cleaned_once(spark, small_folder, scratch
     monkeypatch.setattr(warehouse, "stage_cleaned", lambda store, table, raw: cleaned.append(table.name) or stage_cleaned(store, table, raw))
     assert jobs.export_reports_csv(spark, small_folder, scratch_dir + "/reports").count() == len(jobs.EXPORTED_REPORTS)
     assert sorted(cleaned) == ["dim_date_times", "dim_products", "dim_store_details", "orders_table"]
+
+
+def test_types_are_checked_in_one_pass_over_the_rows(spark, scratch_dir, monkeypatch):
+    """Orders made up for the test: one store code is too long, one order is incomplete."""
+    raw = spark.createDataFrame([order(1, 1), order(2, 2, store="ST-1234567890"), order(3, 3, store=None)], ORDERS)
+    files, replace = {}, Warehouse.replace_if_changed
+    monkeypatch.setattr(Warehouse, "replace_if_changed",
+                        lambda house, name, df, run_id="": files.update({name: df.inputFiles()}) or replace(house, name, df, run_id))
+    house = Warehouse(spark, scratch_dir)
+    report, _rows = load_table(house, ORDERS_TABLE, raw, "run")
+    assert report == {"table_name": "orders_table", "rows": 2, "key_violations": 0, "type_violations": 1, "written": False}
+    violations = "orders_table__type_violations"
+    assert [tuple(r) for r in house.read(violations).collect()] == [("orders_table", "store_code", "varchar(12)", 1)]
+    assert files[violations] and all("/orders_table-types-" in f for f in files[violations])
+    report, _rows = load_table(house, ORDERS_TABLE, raw.limit(0), "empty")
+    assert report == {"table_name": "orders_table", "rows": 0, "key_violations": 0, "type_violations": 0, "written": True}

@@ -89,8 +89,11 @@ def conform(df: DataFrame, table: WarehouseTable) -> DataFrame:
     return df.select(out)
 
 
-def type_check_counts(cleaned: DataFrame, table: WarehouseTable) -> DataFrame:
-    """One row per typed column: table_name, column_name, target_type, violations."""
+def type_check_counts(cleaned: DataFrame, table: WarehouseTable, *totals: Column) -> DataFrame:
+    """One row per typed column: table_name, column_name, target_type, violations.
+
+    `totals` are further aggregates of the table, taken in the same pass and added to each row.
+    """
     fields = {f.name: f.dataType for f in cleaned.schema.fields}
     entries = [
         F.struct(F.lit(table.name).alias("table_name"), F.lit(name).alias("column_name"),
@@ -99,7 +102,8 @@ def type_check_counts(cleaned: DataFrame, table: WarehouseTable) -> DataFrame:
                  .cast("long").alias("violations"))
         for name, target in table.types
     ]
-    return cleaned.agg(F.array(*entries).alias("checks")).select(F.inline("checks"))
+    counted = cleaned.agg(F.array(*entries).alias("checks"), *totals)
+    return counted.select(F.inline("checks"), *counted.columns[1:])
 
 
 def type_violation_rows(cleaned: DataFrame, table: WarehouseTable) -> Column:

@@ -39,9 +39,15 @@ REPORT_SCHEMA = ("table_name string, rows long, key_violations long, type_violat
                  "written boolean, fk_violations long")
 
 
-def _table_stats(cleaned: DataFrame, duplicates: DataFrame, table: WarehouseTable) -> dict:
-    """rows, key_violations and type_violations of cleaned rows, given their `duplicate_keys`."""
-    stats = cleaned.agg(F.count("*").alias("rows"), F.count_if(type_violation_rows(cleaned, table)).alias("bad")).first()
+def _type_checks(cleaned: DataFrame, table: WarehouseTable) -> DataFrame:
+    """`type_check_counts` with the table's rows and its rows that fail a type (bad), in one pass."""
+    return type_check_counts(cleaned, table, F.count("*").alias("rows"),
+                             F.count_if(type_violation_rows(cleaned, table)).alias("bad"))
+
+
+def _table_stats(checks: DataFrame, duplicates: DataFrame) -> dict:
+    """rows, key_violations and type_violations, given a table's `_type_checks` and `duplicate_keys`."""
+    stats = checks.select("rows", "bad").first()
     return {"rows": stats["rows"], "key_violations": duplicates.agg(F.coalesce(F.sum("occurrences"), F.lit(0))).first()[0],
             "type_violations": stats["bad"]}
 
@@ -103,8 +109,9 @@ def load_table(warehouse: Warehouse, table: WarehouseTable, raw: DataFrame, run_
         alone, sharing = stage_cleaned(warehouse, table, raw)
         cleaned, suspects = alone.union(sharing), sharing.union(alone.where(F.col(table.key).isNull()))
     duplicates = stage(warehouse, f"{table.name}-duplicates", duplicate_keys(suspects, table.name, table.key))
-    stats = _table_stats(cleaned, duplicates, table)
-    record_violations(warehouse, table, cleaned, duplicates, run_id)
+    checks = stage(warehouse, f"{table.name}-types", _type_checks(cleaned, table))
+    stats = _table_stats(checks, duplicates)
+    record_violations(warehouse, table, checks, duplicates, run_id)
     rows = conform(cleaned, table)
     written = stats["key_violations"] == 0 and stats["type_violations"] == 0
     if written:
@@ -124,11 +131,11 @@ def violations_table(table_name: str, check: str) -> str:
     return f"{table_name}__{check}_violations"
 
 
-def record_violations(warehouse: Warehouse, table: WarehouseTable, cleaned: DataFrame,
+def record_violations(warehouse: Warehouse, table: WarehouseTable, checks: DataFrame,
                       duplicates: DataFrame, run_id: str) -> None:
     """Write the violating keys and the per-column type violations of one table."""
     warehouse.replace_if_changed(violations_table(table.name, "key"), duplicates, run_id)
-    counts = type_check_counts(cleaned, table).filter(F.col("violations") > 0)
+    counts = checks.filter(F.col("violations") > 0).drop("rows", "bad")
     warehouse.replace_if_changed(violations_table(table.name, "type"), counts, run_id)
 
 
